@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An integer written plainly, inside quotes, or with a zero fraction (12, "12", 12.0).
-_INTEGER_TEXT = r"^-?[0-9]+(\.0+)?$"
+# Number text: digits with an optional fraction and exponent.  Spark's JSON
+# reader renders an unquoted 12.0 read into a string field as "12.0" or in
+# exponent form ("1.44017954E9"), so both forms are accepted.
+_NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
 def col_of(c: Column | str) -> Column:
@@ -14,10 +16,15 @@ def col_of(c: Column | str) -> Column:
 
 
 def integer_text_to_long(c: Column | str) -> Column:
-    """Parse integer text to bigint; anything else (fractions, words, overflow) is NULL."""
+    """Parse integer text to bigint: plain (12), or with a zero fraction (12.0, 1.2E1).
+
+    Anything else, a non-zero fraction, words or values beyond bigint, is NULL.
+    The value goes through an exact decimal, never a double.
+    """
     c = col_of(c)
-    digits = F.regexp_extract(c, r"^(-?[0-9]+)", 1)
-    return F.when(c.rlike(_INTEGER_TEXT), digits.try_cast("bigint"))
+    exact = c.try_cast("decimal(38,9)")
+    whole = c.rlike(_NUMBER_TEXT) & (exact == F.floor(exact))
+    return F.when(whole, exact.try_cast("bigint"))
 
 
 def strip_whitespace(c: Column | str) -> Column:
