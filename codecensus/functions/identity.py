@@ -6,14 +6,19 @@ with the keys ``name``, ``email``, ``time_sec`` and ``date``, and ``date`` is
 an object.  ``tz_offset``, ``date.seconds`` and ``date.nanos`` may be absent.
 An unreadable record gives NULL in all six outputs; a key that is present
 with the value ``null`` gives NULL only in its own output.
+
+Decoding runs as three narrow projections, so each JSON text is parsed once:
+the cell, then the wrapper object (its keys and typed fields), then the
+outputs.  Writing the outputs as one expression would re-parse the cell for
+every output, because parses inside conditional branches are not shared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codecensus.functions.text import col_of, integer_text_to_long
+from codecensus.functions.text import integer_text_to_long
 
 REQUIRED_KEYS = ("name", "email", "time_sec", "date")
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt_record"}
@@ -23,43 +28,62 @@ _INNER = (
 )
 
 
-def _parts(cell: Column, role: str) -> tuple[Column, Column, Column, Column]:
+def _stage_cell(cell: Column, role: str) -> Column:
+    """Parse the cell: wrapper text and whether the text was strict JSON."""
     outer = F.from_json(cell, f"struct<{role}: string, _corrupt_record: string>", _STRICT)
-    wrapper = outer[role]
-    keys = F.json_object_keys(wrapper)
-    inner = F.from_json(wrapper, _INNER, {"allowSingleQuotes": "false"})
-    malformed = cell.isNotNull() & outer["_corrupt_record"].isNotNull()
-    return outer, keys, inner, malformed
+    return F.struct(
+        cell.isNull().alias("is_null"),
+        (cell.isNotNull() & outer["_corrupt_record"].isNotNull()).alias("malformed"),
+        outer[role].alias("wrapper"),
+    )
+
+
+def _stage_wrapper(stage: Column) -> Column:
+    """Parse the wrapper object: its keys and its fields as text."""
+    return F.struct(
+        stage["is_null"].alias("is_null"),
+        stage["malformed"].alias("malformed"),
+        F.json_object_keys(stage["wrapper"]).alias("keys"),
+        F.from_json(stage["wrapper"], _INNER, {"allowSingleQuotes": "false"}).alias("inner"),
+    )
 
 
-def identity_readable(c: Column | str, role: str) -> Column:
-    """True when the record of ``role`` in column ``c`` is readable."""
-    cell = col_of(c)
-    _, keys, inner, malformed = _parts(cell, role)
+def _readable(stage: Column) -> Column:
+    keys = stage["keys"]
     has_keys = F.forall(F.array(*[F.lit(k) for k in REQUIRED_KEYS]), lambda k: F.array_contains(keys, k))
-    return F.coalesce(cell.isNotNull() & ~malformed & has_keys & inner["date"].isNotNull(), F.lit(False))
+    ok = ~stage["is_null"] & ~stage["malformed"] & has_keys & stage["inner"]["date"].isNotNull()
+    return F.coalesce(ok, F.lit(False))
 
 
-def identity_problem(c: Column | str, role: str) -> Column:
-    """Why a record is unreadable: ``null``, ``malformed`` or ``incomplete``; NULL when readable."""
-    cell = col_of(c)
-    _, _, _, malformed = _parts(cell, role)
+def _problem(stage: Column) -> Column:
     return (
-        F.when(cell.isNull(), F.lit("null"))
-        .when(malformed, F.lit("malformed"))
-        .when(~identity_readable(cell, role), F.lit("incomplete"))
+        F.when(stage["is_null"], F.lit("null"))
+        .when(stage["malformed"], F.lit("malformed"))
+        .when(~_readable(stage), F.lit("incomplete"))
     )
 
 
-def identity_fields(c: Column | str, role: str, names: tuple[str, ...]) -> list[Column]:
-    """The six typed outputs of one role, aliased to ``names``.
+def with_identity(
+    df: DataFrame,
+    column: str,
+    role: str,
+    names: tuple[str, ...],
+    problem: str | None = None,
+    drop_source: bool = True,
+) -> DataFrame:
+    """Add the six typed outputs of ``role`` decoded from ``column``.
 
-    ``names`` lists the output names for name, email, time_sec, tz_offset,
-    date seconds and date nanos, in that order.
+    ``names`` gives the output names for name, email, time_sec, tz_offset,
+    date seconds and date nanos, in that order.  With ``problem`` set, a
+    column of that name holds ``null``/``malformed``/``incomplete`` for an
+    unreadable record and NULL for a readable one.
     """
-    cell = col_of(c)
-    _, _, inner, _ = _parts(cell, role)
-    ok = identity_readable(cell, role)
+    tmp = f"__{role}_identity"
+    staged = df.withColumn(tmp, _stage_cell(F.col(column), role))
+    staged = staged.withColumn(tmp, _stage_wrapper(F.col(tmp)))
+    stage = F.col(tmp)
+    inner = stage["inner"]
+    ok = _readable(stage)
     values = [
         inner["name"],
         inner["email"],
@@ -68,4 +92,8 @@ def identity_fields(c: Column | str, role: str, names: tuple[str, ...]) -> list[
         integer_text_to_long(inner["date"]["seconds"]),
         integer_text_to_long(inner["date"]["nanos"]),
     ]
-    return [F.when(ok, v).alias(n) for v, n in zip(values, names)]
+    out = staged.withColumns({n: F.when(ok, v) for n, v in zip(names, values)})
+    if problem:
+        out = out.withColumn(problem, _problem(stage))
+    out = out.drop(tmp)
+    return out.drop(column) if drop_source else out

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codecensus import schemas
-from codecensus.functions.identity import identity_fields, identity_problem
+from codecensus.functions.identity import with_identity
 from codecensus.functions.languages import decode_language_record, parse_language_list
 
 
@@ -47,11 +47,10 @@ def clean_commits(raw: DataFrame) -> DataFrame:
     text is dropped.  Unused outputs are pruned by Catalyst, so a report that
     needs only the author date never parses the committer record.
     """
-    return raw.select(
-        *schemas.COMMIT_KEEP,
-        *identity_fields("author", "author", schemas.AUTHOR_COLUMNS),
-        *identity_fields("committer", "committer", schemas.COMMITTER_COLUMNS),
-    )
+    base = raw.select(*schemas.COMMIT_KEEP, "author", "committer")
+    out = with_identity(base, "author", "author", schemas.AUTHOR_COLUMNS)
+    out = with_identity(out, "committer", "committer", schemas.COMMITTER_COLUMNS)
+    return out.select(*schemas.CLEAN_COMMITS.fieldNames())
 
 
 def commit_lists(commits: DataFrame) -> DataFrame:
@@ -66,12 +65,16 @@ def identity_quarantine(raw: DataFrame) -> DataFrame:
     strict JSON and ``incomplete`` for JSON that lacks the wrapper key, a
     required key, or an object-valued ``date``.
     """
+    base = raw.select("commit", "author", "committer")
+    names = ("_n", "_e", "_t", "_z", "_s", "_ns")
+    base = with_identity(base, "author", "author", names, problem="author_problem")
+    base = with_identity(base.drop(*names), "committer", "committer", names, problem="committer_problem")
     roles = F.array(
-        F.struct(F.lit("author").alias("role"), identity_problem("author", "author").alias("reason")),
-        F.struct(F.lit("committer").alias("role"), identity_problem("committer", "committer").alias("reason")),
+        F.struct(F.lit("author").alias("role"), F.col("author_problem").alias("reason")),
+        F.struct(F.lit("committer").alias("role"), F.col("committer_problem").alias("reason")),
     )
     return (
-        raw.select("commit", F.explode(roles).alias("r"))
+        base.select("commit", F.explode(roles).alias("r"))
         .where(F.col("r.reason").isNotNull())
         .select("commit", F.col("r.role").alias("role"), F.col("r.reason").alias("reason"))
     )
