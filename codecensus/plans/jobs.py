@@ -16,6 +16,7 @@ from codecensus.operators import (
     contents as contents_ops,
     dependencies,
     files as files_ops,
+    graph,
     itemsets,
     languages,
     licenses as licenses_ops,
@@ -296,3 +297,25 @@ def commit_date_anomalies(spark: SparkSession, root: str, as_of: int = activity.
 
 def approx_distinct_authors_per_repo(spark: SparkSession, root: str) -> DataFrame:
     return activity.approx_distinct_authors_per_repo(_commits(spark, root))
+
+
+# Commit graph -------------------------------------------------------------------
+
+def commit_repos(spark: SparkSession, root: str) -> DataFrame:
+    return graph.commit_repos(read_table(spark, root, "commits"))
+
+
+def shared_commit_repos(spark: SparkSession, root: str) -> DataFrame:
+    return graph.shared_commit_repos(read_table(spark, root, "commits"))
+
+
+def fork_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return graph.fork_clusters(read_table(spark, root, "commits"))
+
+
+def commit_generation(spark: SparkSession, root: str) -> DataFrame:
+    return graph.commit_generation(read_table(spark, root, "commits"))
+
+
+def author_repo_rank(spark: SparkSession, root: str) -> DataFrame:
+    return graph.author_repo_rank(_commits(spark, root))
