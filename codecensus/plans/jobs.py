@@ -18,6 +18,7 @@ from codecensus.operators import (
     files as files_ops,
     graph,
     itemsets,
+    learning,
     languages,
     licenses as licenses_ops,
 )
@@ -319,3 +320,13 @@ def commit_generation(spark: SparkSession, root: str) -> DataFrame:
 
 def author_repo_rank(spark: SparkSession, root: str) -> DataFrame:
     return graph.author_repo_rank(_commits(spark, root))
+
+
+# Learned models -------------------------------------------------------------------
+
+def predict_repo_language(spark: SparkSession, root: str) -> DataFrame:
+    return learning.predict_repo_language(_langs(spark, root), _files(spark, root))
+
+
+def commit_message_topics(spark: SparkSession, root: str) -> DataFrame:
+    return learning.commit_message_topics(read_table(spark, root, "commits"), _langs(spark, root))
