@@ -52,3 +52,13 @@ def license_file_agreement(licenses: DataFrame, files: DataFrame) -> DataFrame:
     return joined.groupBy(_known().alias("license_known"), "license_file").agg(
         F.count(F.lit(1)).alias("repos")
     )
+
+
+def top_licenses_normalized(licenses: DataFrame, k: int = 5) -> DataFrame:
+    """Most common licenses once case and surrounding white space are ignored.
+
+    ``MIT``, ``mit`` and ``'mit '`` form one group; NULL and blank values
+    form the NULL group.  Returns ``(license, count)``.
+    """
+    norm = F.lower(strip_whitespace(F.col("license")))
+    return top_counts(licenses.select(F.when(norm != "", norm).alias("license")), "license", k)

@@ -330,3 +330,7 @@ def predict_repo_language(spark: SparkSession, root: str) -> DataFrame:
 
 def commit_message_topics(spark: SparkSession, root: str) -> DataFrame:
     return learning.commit_message_topics(read_table(spark, root, "commits"), _langs(spark, root))
+
+
+def top_licenses_normalized(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return licenses_ops.top_licenses_normalized(_licenses(spark, root), k)
