@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codecensus.functions.languages import distinct_names
-from codecensus.operators.languages import language_pair_counts, one_row_per_repo
+from codecensus.operators.languages import one_row_per_repo
 
 
 def transactions(langs: DataFrame) -> DataFrame:
@@ -39,29 +39,31 @@ def frequent_language_sets(langs: DataFrame, min_support: float = 0.01) -> DataF
     )
 
 
+def pairs_of(sets: DataFrame, col: str = "items") -> DataFrame:
+    """``(language_a, language_b)`` for each pair in each sorted set, ``a < b``."""
+    firsts = sets.select(col, F.posexplode(col).alias("_i", "language_a"))
+    return firsts.select("language_a", F.explode(F.slice(col, F.col("_i") + 2, F.size(col))).alias("language_b"))
+
+
 def language_association_rules(
     langs: DataFrame, min_support: float = 0.01, min_confidence: float = 0.3
 ) -> DataFrame:
     """Rules A -> B between single languages with support, confidence and lift.
 
-    Built from exact pair and item counts; N enters as a scalar subquery. ``support`` is the number of
-    repositories with both, ``confidence = support / support(A)`` and
-    ``lift = confidence / (support(B) / N)``.
+    Built from exact counts over one transactions frame (items, pairs and
+    N all derive from it, so its de-duplication runs once): ``support`` is
+    the number of repositories with both, ``confidence = support /
+    support(A)`` and ``lift = confidence / (support(B) / N)``, N entering as
+    a scalar subquery.
     """
     tx = transactions(langs)
     n = tx.agg(F.count(F.lit(1))).scalar()
-    items = (
-        tx.select(F.explode("items").alias("item"))
-        .groupBy("item")
-        .agg(F.count(F.lit(1)).alias("item_support"))
-    )
-    pairs = language_pair_counts(langs)
+    items = tx.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("item_support"))
+    pairs = pairs_of(tx).groupBy("language_a", "language_b").agg(F.count(F.lit(1)).alias("support"))
     both_ways = pairs.select(
-        F.col("language_a").alias("antecedent"), F.col("language_b").alias("consequent"), F.col("repos").alias("support")
+        F.col("language_a").alias("antecedent"), F.col("language_b").alias("consequent"), "support"
     ).unionByName(
-        pairs.select(
-            F.col("language_b").alias("antecedent"), F.col("language_a").alias("consequent"), F.col("repos").alias("support")
-        )
+        pairs.select(F.col("language_b").alias("antecedent"), F.col("language_a").alias("consequent"), "support")
     )
     a = items.select(F.col("item").alias("antecedent"), F.col("item_support").alias("support_a"))
     b = items.select(F.col("item").alias("consequent"), F.col("item_support").alias("support_b"))
