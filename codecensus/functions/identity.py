@@ -11,6 +11,8 @@ Decoding runs as three narrow projections, so each JSON text is parsed once:
 the cell, then the wrapper object (its keys and typed fields), then the
 outputs.  Writing the outputs as one expression would re-parse the cell for
 every output, because parses inside conditional branches are not shared.
+The decoded record also passes through a one-row generator, which keeps
+filters on decoded fields from being pushed below the parse and repeating it.
 """
 
 from __future__ import annotations
@@ -50,7 +52,9 @@ def _stage_wrapper(stage: Column) -> Column:
 
 def _readable(stage: Column) -> Column:
     keys = stage["keys"]
-    has_keys = F.forall(F.array(*[F.lit(k) for k in REQUIRED_KEYS]), lambda k: F.array_contains(keys, k))
+    has_keys = F.lit(True)
+    for k in REQUIRED_KEYS:
+        has_keys = has_keys & F.array_contains(keys, k)
     ok = ~stage["is_null"] & ~stage["malformed"] & has_keys & stage["inner"]["date"].isNotNull()
     return F.coalesce(ok, F.lit(False))
 
@@ -81,6 +85,10 @@ def with_identity(
     tmp = f"__{role}_identity"
     staged = df.withColumn(tmp, _stage_cell(F.col(column), role))
     staged = staged.withColumn(tmp, _stage_wrapper(F.col(tmp)))
+    # Pass the decoded record through a one-row generator.  A filter on a
+    # decoded field can then be pushed no lower than this point, so it reads
+    # the decoded record instead of parsing the JSON a second time.
+    staged = staged.withColumn(tmp, F.explode_outer(F.array(F.col(tmp))))
     stage = F.col(tmp)
     inner = stage["inner"]
     ok = _readable(stage)

@@ -56,15 +56,14 @@ def most_active_repos(
     ``count='lifetime'`` counts all dated rows of groups with a recent row;
     ``split_repos=True`` credits every repository a recent row lists.
     """
+    recent = is_recent(as_of, days)
     if split_repos:
         if count != "recent":
             raise ValueError("split_repos counts recent rows only")
-        rows = commits.where(is_recent(as_of, days)).select(F.explode(repo_list("repo_name")).alias("repo_name"))
-        counted = rows.groupBy("repo_name").agg(F.count(F.lit(1)).alias("count"))
+        rows = commits.select(F.explode(repo_list("repo_name")).alias("repo_name"), recent.alias("recent"))
+        counted = rows.groupBy("repo_name").agg(F.count_if("recent").alias("count"))
     elif count == "recent":
-        counted = (
-            commits.where(is_recent(as_of, days)).groupBy("repo_name").agg(F.count(F.lit(1)).alias("count"))
-        )
+        counted = commits.groupBy("repo_name").agg(F.count_if(recent).alias("count"))
     elif count == "lifetime":
         counted = (
             commits.groupBy("repo_name")
@@ -74,6 +73,9 @@ def most_active_repos(
         )
     else:
         raise ValueError("count must be 'recent' or 'lifetime'")
+    # Groups without a recent row are dropped after the aggregate: a filter on
+    # the aggregate's output stays above it, so the author date is decoded once.
+    counted = counted.where(F.col("count") > 0)
     return ranked(counted, "count", "repo_name", k)
 
 

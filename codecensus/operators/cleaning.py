@@ -40,17 +40,21 @@ def language_lists(languages: DataFrame) -> DataFrame:
     return languages.select("repo_name", names.alias("language_name"), sizes.alias("language_bytes"))
 
 
-def clean_commits(raw: DataFrame) -> DataFrame:
+ROLE_COLUMNS = {"author": schemas.AUTHOR_COLUMNS, "committer": schemas.COMMITTER_COLUMNS}
+
+
+def clean_commits(raw: DataFrame, roles: tuple[str, ...] = ("author", "committer")) -> DataFrame:
     """Flatten the author and committer JSON into twelve typed identity columns.
 
     Other columns are kept as stored; the raw ``author`` and ``committer``
-    text is dropped.  Unused outputs are pruned by Catalyst, so a report that
-    needs only the author date never parses the committer record.
+    text is dropped.  A report that reads only author fields passes
+    ``roles=("author",)`` and never parses the committer record.
     """
-    base = raw.select(*schemas.COMMIT_KEEP, "author", "committer")
-    out = with_identity(base, "author", "author", schemas.AUTHOR_COLUMNS)
-    out = with_identity(out, "committer", "committer", schemas.COMMITTER_COLUMNS)
-    return out.select(*schemas.CLEAN_COMMITS.fieldNames())
+    out = raw.select(*schemas.COMMIT_KEEP, *roles)
+    for role in roles:
+        out = with_identity(out, role, role, ROLE_COLUMNS[role])
+    names = [c for c in schemas.CLEAN_COMMITS.fieldNames() if c in schemas.COMMIT_KEEP or any(c in ROLE_COLUMNS[r] for r in roles)]
+    return out.select(*names)
 
 
 def commit_lists(commits: DataFrame) -> DataFrame:

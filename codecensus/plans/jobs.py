@@ -33,6 +33,11 @@ def _commits(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.clean_commits(read_table(spark, root, "commits"))
 
 
+def _authored(spark: SparkSession, root: str) -> DataFrame:
+    """Commits with only the author record decoded, for reports that ignore the committer."""
+    return cleaning.clean_commits(read_table(spark, root, "commits"), roles=("author",))
+
+
 def _files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "files")
 
@@ -233,31 +238,31 @@ def dependency_repo_counts(spark: SparkSession, root: str, language: str = "Pyth
 # Commits ------------------------------------------------------------------------
 
 def recent_commits(spark: SparkSession, root: str, as_of: int = activity.DEFAULT_AS_OF) -> DataFrame:
-    return activity.recent_commits(_commits(spark, root), as_of)
+    return activity.recent_commits(_authored(spark, root), as_of)
 
 
 def most_active_repos(spark: SparkSession, root: str, as_of: int = activity.DEFAULT_AS_OF) -> DataFrame:
-    return activity.most_active_repos(_commits(spark, root), as_of)
+    return activity.most_active_repos(_authored(spark, root), as_of)
 
 
 def most_active_repos_lifetime(spark: SparkSession, root: str, as_of: int = activity.DEFAULT_AS_OF) -> DataFrame:
-    return activity.most_active_repos(_commits(spark, root), as_of, count="lifetime")
+    return activity.most_active_repos(_authored(spark, root), as_of, count="lifetime")
 
 
 def most_active_repos_split(spark: SparkSession, root: str, as_of: int = activity.DEFAULT_AS_OF) -> DataFrame:
-    return activity.most_active_repos(_commits(spark, root), as_of, split_repos=True)
+    return activity.most_active_repos(_authored(spark, root), as_of, split_repos=True)
 
 
 def commits_per_year(spark: SparkSession, root: str) -> DataFrame:
-    return activity.commits_per_year(_commits(spark, root))
+    return activity.commits_per_year(_authored(spark, root))
 
 
 def monthly_active_repos(spark: SparkSession, root: str) -> DataFrame:
-    return activity.monthly_active_repos(_commits(spark, root))
+    return activity.monthly_active_repos(_authored(spark, root))
 
 
 def top_authors(spark: SparkSession, root: str, k: int = 25) -> DataFrame:
-    return activity.top_authors(_commits(spark, root), k)
+    return activity.top_authors(_authored(spark, root), k)
 
 
 def author_committer_split(spark: SparkSession, root: str) -> DataFrame:
@@ -265,31 +270,31 @@ def author_committer_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def commit_timezone_counts(spark: SparkSession, root: str) -> DataFrame:
-    return activity.commit_timezone_counts(_commits(spark, root))
+    return activity.commit_timezone_counts(_authored(spark, root))
 
 
 def commit_hour_weekday(spark: SparkSession, root: str) -> DataFrame:
-    return activity.commit_hour_weekday(_commits(spark, root))
+    return activity.commit_hour_weekday(_authored(spark, root))
 
 
 def repo_activity_summary(spark: SparkSession, root: str) -> DataFrame:
-    return activity.repo_activity_summary(_commits(spark, root))
+    return activity.repo_activity_summary(_authored(spark, root))
 
 
 def dormant_repos(spark: SparkSession, root: str, as_of: int = activity.DEFAULT_AS_OF) -> DataFrame:
-    return activity.dormant_repos(_commits(spark, root), as_of)
+    return activity.dormant_repos(_authored(spark, root), as_of)
 
 
 def language_activity(spark: SparkSession, root: str, as_of: int = activity.DEFAULT_AS_OF) -> DataFrame:
-    return activity.language_activity(_commits(spark, root), _langs(spark, root), as_of)
+    return activity.language_activity(_authored(spark, root), _langs(spark, root), as_of)
 
 
 def new_authors_per_year(spark: SparkSession, root: str) -> DataFrame:
-    return activity.new_authors_per_year(_commits(spark, root))
+    return activity.new_authors_per_year(_authored(spark, root))
 
 
 def commit_message_prefixes(spark: SparkSession, root: str) -> DataFrame:
-    return activity.commit_message_prefixes(_commits(spark, root))
+    return activity.commit_message_prefixes(read_table(spark, root, "commits"))
 
 
 def commit_date_anomalies(spark: SparkSession, root: str, as_of: int = activity.DEFAULT_AS_OF) -> DataFrame:
@@ -297,7 +302,7 @@ def commit_date_anomalies(spark: SparkSession, root: str, as_of: int = activity.
 
 
 def approx_distinct_authors_per_repo(spark: SparkSession, root: str) -> DataFrame:
-    return activity.approx_distinct_authors_per_repo(_commits(spark, root))
+    return activity.approx_distinct_authors_per_repo(_authored(spark, root))
 
 
 # Commit graph -------------------------------------------------------------------
@@ -319,7 +324,7 @@ def commit_generation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def author_repo_rank(spark: SparkSession, root: str) -> DataFrame:
-    return graph.author_repo_rank(_commits(spark, root))
+    return graph.author_repo_rank(_authored(spark, root))
 
 
 # Learned models -------------------------------------------------------------------

@@ -114,17 +114,17 @@ def ingest_exports_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def test_extract(spark: SparkSession, raw_root: str, out_root: str, n: int = 1000, fmt: str = "parquet") -> DataFrame:
-    """Cut at most ``n`` unchanged rows of every table into ``<out_root>/<table>`` as CSV.
+    """Cut at most ``n`` unchanged rows of every table into ``<out_root>/<table>.csv``.
 
     Which rows is left to Spark (``limit``), which reads only as many input
     splits as it needs.  Returns ``(table_name, rows)``.
     """
     rows = []
     for table in TABLES:
-        path = f"{out_root.rstrip('/')}/{table}"
+        path = table_path(out_root, table, "csv")
         part = read_table(spark, raw_root, table, fmt).limit(int(n))
         write_table(part.coalesce(1), path, fmt="csv", inputs=(table_path(raw_root, table, fmt),))
-        back = read_table(spark, out_root, table, "csv", path=path)
+        back = read_table(spark, out_root, table, "csv")
         rows.append((table, back.count()))
     return _summary(spark, rows, "table_name string, rows bigint")
 
