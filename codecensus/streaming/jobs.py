@@ -74,7 +74,7 @@ def stream_daily_commits(
     row is dropped for lateness; each batch rewrites the small per-day
     result.
     """
-    rows = cleaning.clean_commits(read_stream(spark, source, "commits", file_name, **read))
+    rows = cleaning.clean_commits(read_stream(spark, source, "commits", file_name, **read), roles=("author",))
     days = (
         rows.where(F.col("date_seconds").isNotNull())
         .select(utc_date("date_seconds").alias("day"), "commit")
@@ -103,7 +103,7 @@ def stream_most_active_repos(
     Recency uses the pinned ``as_of``, so the ranking does not depend on
     arrival time.
     """
-    rows = cleaning.clean_commits(read_stream(spark, source, "commits", file_name, **read))
+    rows = cleaning.clean_commits(read_stream(spark, source, "commits", file_name, **read), roles=("author",))
     counts = rows.where(activity.is_recent(as_of, days)).groupBy("repo_name").agg(F.count(F.lit(1)).alias("count"))
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     _run(writer.foreachBatch(_overwrite_each_batch(result, lambda b: ranked(b, "count", "repo_name", k))))
@@ -126,7 +126,7 @@ def stream_windowed_commits(
     older than that are dropped and finished windows are appended to the
     table ``table`` exactly once.  Returns ``(window_start, window_end, commits)``.
     """
-    rows = cleaning.clean_commits(read_stream(spark, source, "commits", file_name, **read))
+    rows = cleaning.clean_commits(read_stream(spark, source, "commits", file_name, **read), roles=("author",))
     timed = rows.where(F.col("date_seconds").isNotNull()).select(
         F.timestamp_seconds("date_seconds").alias("ts"), "commit"
     )

@@ -7,6 +7,8 @@ import os
 import shutil
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from codecensus.plans import jobs
 from codecensus.streaming import jobs as streams
@@ -111,7 +113,8 @@ def test_windowed_counts_finalise_after_watermark(spark, scratch_dir):
     out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
     for i, chunk in enumerate((rows[:3], rows[3:])):
         frame = pd.DataFrame([(c, "t", "[]", author(s), None, "s", "m", "[r/x]") for c, s in chunk], columns=schema)
-        frame.to_parquet(os.path.join(folder, f"part-{i}.parquet"))
+        table = pa.Table.from_pandas(frame, schema=pa.schema([(c, pa.string()) for c in schema]), preserve_index=False)
+        pq.write_table(table, os.path.join(folder, f"part-{i}.parquet"))
         got = streams.stream_windowed_commits(spark, folder, out, ckpt, lateness="1 hour").collect()
     counts = sorted((r.window_start.hour + 24 * (r.window_start.day - 1), r.commits) for r in got)
     # Hour 0 was final once the watermark passed it; the late row "d" is dropped.
