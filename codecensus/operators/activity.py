@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codecensus.functions.dates import utc_month_text, utc_year, weekday_hour
-from codecensus.functions.repos import repo_list
+from codecensus.functions.repos import parent_list, repo_list
 from codecensus.functions.text import normalized_email
 from codecensus.operators.languages import repo_languages
 from codecensus.operators.ranking import ranked
@@ -231,3 +231,36 @@ def approx_distinct_authors_per_repo(commits: DataFrame, rsd: float = 0.01) -> D
         F.col("author").isNotNull()
     )
     return rows.groupBy("repo_name").agg(F.approx_count_distinct("author", rsd).alias("authors"))
+
+
+def language_trend_by_year(commits: DataFrame, langs: DataFrame) -> DataFrame:
+    """Repositories per (UTC year of their first authored commit, language).
+
+    A repository's first year is the smallest non-NULL author date over the
+    commit rows listing it; repositories without a dated commit are left
+    out.  Shows how the languages of newly started repositories shift.
+    """
+    firsts = (
+        commits.select(F.explode(repo_list("repo_name")).alias("repo_name"), "date_seconds")
+        .groupBy("repo_name")
+        .agg(F.min("date_seconds").alias("first"))
+        .where(F.col("first").isNotNull())
+    )
+    joined = firsts.join(repo_languages(langs), "repo_name")
+    return joined.groupBy(utc_year("first").alias("year"), "language").agg(F.count(F.lit(1)).alias("repos"))
+
+
+def commit_parent_counts(commits: DataFrame) -> DataFrame:
+    """Distinct commits by shape: ``root`` (no parent), ``single``, ``merge`` (two) or ``octopus`` (more).
+
+    Parents are the distinct ids in the parent text, united over a commit's rows.
+    """
+    per_commit = (
+        commits.select("commit", F.explode_outer(parent_list("parent")).alias("p"))
+        .groupBy("commit")
+        .agg(F.count_distinct("p").alias("n"))
+    )
+    kind = (
+        F.when(F.col("n") == 0, "root").when(F.col("n") == 1, "single").when(F.col("n") == 2, "merge").otherwise("octopus")
+    )
+    return per_commit.groupBy(kind.alias("kind")).agg(F.count(F.lit(1)).alias("commits"))

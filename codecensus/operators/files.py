@@ -240,3 +240,18 @@ def build_tools_by_language(langs: DataFrame, files: DataFrame, markers: tuple[s
     """Repositories per (language, build tool)."""
     joined = build_tool_repos(files, markers).join(repo_languages(langs), "repo_name")
     return joined.groupBy("language", "tool").agg(F.count(F.lit(1)).alias("repos"))
+
+
+# Git file modes and what they mean.
+FILE_MODES = ((33188, "file"), (33261, "executable"), (40960, "symlink"), (57344, "submodule"))
+
+
+def file_mode_counts(files: DataFrame) -> DataFrame:
+    """Rows and repositories per git file mode, with the mode's kind (``other`` when unknown)."""
+    kind = F.lit("other")
+    for mode, name in reversed(FILE_MODES):
+        kind = F.when(F.col("mode") == mode, F.lit(name)).otherwise(kind)
+    per_repo = files.groupBy("mode", "repo_name").agg(F.count(F.lit(1)).alias("n"))
+    return per_repo.groupBy("mode").agg(
+        F.sum("n").cast("bigint").alias("files"), F.count(F.lit(1)).alias("repos")
+    ).select("mode", kind.alias("kind"), "files", "repos")

@@ -339,3 +339,17 @@ def commit_message_topics(spark: SparkSession, root: str) -> DataFrame:
 
 def top_licenses_normalized(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return licenses_ops.top_licenses_normalized(_licenses(spark, root), k)
+
+
+# Further reports ------------------------------------------------------------------
+
+def language_trend_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return activity.language_trend_by_year(_authored(spark, root), _langs(spark, root))
+
+
+def commit_parent_counts(spark: SparkSession, root: str) -> DataFrame:
+    return activity.commit_parent_counts(read_table(spark, root, "commits"))
+
+
+def file_mode_counts(spark: SparkSession, root: str) -> DataFrame:
+    return files_ops.file_mode_counts(_files(spark, root))
