@@ -110,3 +110,41 @@ def test_identity_quarantine_written(spark, scratch_dir):
     assert cleaned.count() == raw.count()
     stored = spark.read.parquet(f"{out}/quarantine").count()
     assert stored == cleaning.identity_quarantine(raw).count()
+
+
+def test_reports_from_csv_exports_match_parquet(spark, scratch_dir):
+    odd = str(data_root() / "odd")
+    csv_root = os.path.join(scratch_dir, "csv")
+    summary = dict(tuple(r) for r in pipeline.test_extract(spark, odd, csv_root, n=400).collect())
+    assert set(summary) == set(pipeline.TABLES) and all(v == 400 for v in summary.values())
+    parquet_root = os.path.join(scratch_dir, "parquet")
+    from codecensus.sources.tables import read_table, table_path
+
+    for t in pipeline.TABLES:
+        read_table(spark, csv_root, t, "csv").write.parquet(table_path(parquet_root, t))
+    from_csv = pipeline.run_all_reports(spark, csv_root, os.path.join(scratch_dir, "out-csv"), fmt="csv")
+    from_parquet = pipeline.run_all_reports(spark, parquet_root, os.path.join(scratch_dir, "out-parquet"))
+    assert sorted(map(tuple, from_csv.collect())) == sorted(map(tuple, from_parquet.collect()))
+    for name in ("top_15_languages", "most_active_repos", "mul_lang_combinations_C", "top_build_tools_used"):
+        a = spark.read.text(os.path.join(scratch_dir, "out-csv", "results", name)).collect()
+        b = spark.read.text(os.path.join(scratch_dir, "out-parquet", "results", name)).collect()
+        assert a == b, name
+    raw_commits = read_table(spark, csv_root, "commits", "csv")
+    assert raw_commits.where("message like '%\\n%'").count() > 0
+
+
+def test_extract_rows_are_unchanged_input_rows(spark, scratch_dir):
+    from collections import Counter
+
+    from codecensus.sources.tables import read_table
+
+    odd = str(data_root() / "odd")
+    out = os.path.join(scratch_dir, "csv")
+    pipeline.test_extract(spark, odd, out, n=500)
+    for t in pipeline.TABLES:
+        # CSV reads an empty field, quoted or not, as NULL.
+        original = Counter(tuple(None if v == "" else v for v in r) for r in read_table(spark, odd, t).collect())
+        extract = Counter(map(tuple, read_table(spark, out, t, "csv").collect()))
+        assert sum(extract.values()) == 500
+        changed = [row for row, n in extract.items() if original[row] < n]
+        assert not changed, (t, changed[:2])
