@@ -15,10 +15,10 @@ from pyspark.sql.window import Window
 
 from codecensus.functions.imports import (
     COMMON_LANGUAGES,
+    IMPORT_PATTERN,
     LANGUAGE_SUFFIXES,
     all_imports,
     first_import,
-    has_import,
     suffix_for,
 )
 from codecensus.functions.languages import distinct_names
@@ -31,7 +31,7 @@ def _language_files(
 ) -> DataFrame:
     sfx = suffix_for(language, suffix)
     candidates = contents.where(
-        F.coalesce(F.col("sample_path").endswith(sfx), F.lit(False)) & has_import("content")
+        F.col("sample_path").endswith(sfx) & F.col("content").rlike(IMPORT_PATTERN)
     ).select("id", "sample_repo_name", "sample_path", *extra)
     return candidates.join(repos_using_language(langs, language), "sample_repo_name", "left_semi")
 
@@ -96,12 +96,10 @@ def top_dependencies_by_language(
         .join(F.broadcast(chosen), "language")
         .distinct()
     )
-    bodies = contents.where(has_import("content")).select(
+    bodies = contents.where(F.col("content").rlike(IMPORT_PATTERN)).select(
         "sample_repo_name", "sample_path", first_import().alias("dependency")
     )
-    matched = bodies.join(pairs, "sample_repo_name").where(
-        F.coalesce(F.col("sample_path").endswith(F.col("suffix")), F.lit(False))
-    )
+    matched = bodies.join(pairs, "sample_repo_name").where(F.col("sample_path").endswith(F.col("suffix")))
     counted = matched.groupBy("language", "dependency").agg(F.count(F.lit(1)).alias("count"))
     order = Window.partitionBy("language").orderBy(F.col("count").desc(), F.col("dependency").asc())
     return (
