@@ -23,7 +23,11 @@ from pyspark.sql import functions as F
 from codecensus.functions.text import integer_text_to_long
 
 REQUIRED_KEYS = ("name", "email", "time_sec", "date")
-_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt_record"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+}
 _INNER = (
     "struct<name: string, email: string, time_sec: string, tz_offset: string, "
     "date: struct<seconds: string, nanos: string>>"
@@ -46,7 +50,7 @@ def _stage_wrapper(stage: Column) -> Column:
         stage["is_null"].alias("is_null"),
         stage["malformed"].alias("malformed"),
         F.json_object_keys(stage["wrapper"]).alias("keys"),
-        F.from_json(stage["wrapper"], _INNER, {"allowSingleQuotes": "false"}).alias("inner"),
+        F.from_json(stage["wrapper"], _INNER, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}).alias("inner"),
     )
 
 
