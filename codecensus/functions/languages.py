@@ -31,13 +31,12 @@ def _python_none_to_null(text: Column) -> Column:
     return F.when(F.instr(text, "None") > 0, F.regexp_replace(text, _PY_NONE, "null")).otherwise(text)
 
 
-def decode_language_record(c: Column | str = "language") -> Column:
-    """Decode language record text into ``struct<language_name, language_bytes>``.
+def parse_language_record(c: Column | str = "language") -> Column:
+    """Parse language record text into ``struct<readable, entries>``.
 
-    Names keep their stored order, case and duplicates; bytes become bigint,
-    NULL where an entry's bytes is not an integer.  A record whose list is
-    empty, ``None``/``null`` or missing gives two empty lists.  A NULL cell or
-    text that is not a readable record gives NULL for both lists.
+    ``entries`` holds the raw ``(name, bytes)`` entries, empty for a record
+    whose list is empty, ``None``/``null`` or missing; ``readable`` is false
+    for a NULL cell or text that is not a readable record.
     """
     text = col_of(c)
     options = dict(_LENIENT, columnNameOfCorruptRecord="_corrupt_record")
@@ -46,9 +45,31 @@ def decode_language_record(c: Column | str = "language") -> Column:
         record["language"], F.array().cast("array<struct<name: string, bytes: string>>")
     )
     readable = text.isNotNull() & record["_corrupt_record"].isNull()
-    names = F.when(readable, F.transform(entries, lambda e: e["name"]))
-    sizes = F.when(readable, F.transform(entries, lambda e: integer_text_to_long(e["bytes"])))
-    return F.struct(names.alias("language_name"), sizes.alias("language_bytes"))
+    return F.struct(readable.alias("readable"), entries.alias("entries"))
+
+
+def record_names(record: Column) -> Column:
+    """Entry names of a parsed record in stored order; NULL when unreadable."""
+    return F.when(record["readable"], F.transform(record["entries"], lambda e: e["name"]))
+
+
+def record_bytes(record: Column) -> Column:
+    """Entry bytes of a parsed record as bigint (NULL where not an integer); NULL when unreadable."""
+    return F.when(
+        record["readable"], F.transform(record["entries"], lambda e: integer_text_to_long(e["bytes"]))
+    )
+
+
+def decode_language_record(c: Column | str = "language") -> Column:
+    """Decode language record text into ``struct<language_name, language_bytes>``.
+
+    Names keep their stored order, case and duplicates; bytes become bigint,
+    NULL where an entry's bytes is not an integer.  A record whose list is
+    empty, ``None``/``null`` or missing gives two empty lists.  A NULL cell or
+    text that is not a readable record gives NULL for both lists.
+    """
+    record = parse_language_record(c)
+    return F.struct(record_names(record).alias("language_name"), record_bytes(record).alias("language_bytes"))
 
 
 def parse_language_list(c: Column | str = "language_name") -> Column:

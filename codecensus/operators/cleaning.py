@@ -11,16 +11,22 @@ from pyspark.sql import functions as F
 
 from codecensus import schemas
 from codecensus.functions.identity import with_identity
-from codecensus.functions.languages import decode_language_record, parse_language_list
+from codecensus.functions.languages import parse_language_list, parse_language_record, record_bytes, record_names
 
 
 def clean_languages(raw: DataFrame) -> DataFrame:
-    """``(repo_name, language)`` record text -> ``(repo_name, language_name, language_bytes)``."""
-    decoded = decode_language_record(F.col("language"))
-    return raw.select(
+    """``(repo_name, language)`` record text -> ``(repo_name, language_name, language_bytes)``.
+
+    The parsed record passes through a one-row generator, so a filter on the
+    decoded lists stops there instead of parsing the text a second time;
+    names and bytes are derived after it and pruned when unused.
+    """
+    parsed = raw.select("repo_name", F.explode_outer(F.array(parse_language_record("language"))).alias("_record"))
+    record = F.col("_record")
+    return parsed.select(
         "repo_name",
-        decoded["language_name"].alias("language_name"),
-        decoded["language_bytes"].alias("language_bytes"),
+        record_names(record).alias("language_name"),
+        record_bytes(record).alias("language_bytes"),
     )
 
 
