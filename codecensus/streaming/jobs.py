@@ -120,11 +120,12 @@ def stream_windowed_commits(
     file_name: str | None = None,
     **read,
 ) -> DataFrame:
-    """Commit rows per event-time window, emitted once the watermark passes the window.
+    """Commits per event-time window, emitted once the watermark passes the window.
 
     The watermark trails the latest author date seen by ``lateness``; rows
-    older than that are dropped and finished windows are appended to the
-    table ``table`` exactly once.  Returns ``(window_start, window_end, commits)``.
+    older than that are dropped, a commit delivered again within the bound
+    counts once, and finished windows are appended to the table ``table``
+    exactly once.  Returns ``(window_start, window_end, commits)``.
     """
     rows = cleaning.clean_commits(read_stream(spark, source, "commits", file_name, **read), roles=("author",))
     timed = rows.where(F.col("date_seconds").isNotNull()).select(
@@ -132,6 +133,7 @@ def stream_windowed_commits(
     )
     counts = (
         timed.withWatermark("ts", lateness)
+        .dropDuplicatesWithinWatermark(["commit"])
         .groupBy(F.window("ts", window).alias("w"))
         .agg(F.count(F.lit(1)).alias("commits"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "commits")

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import shutil
+from datetime import timezone
 
 import pandas as pd
 import pyarrow as pa
@@ -98,9 +99,10 @@ def test_languages_upsert_replay(spark, scratch_dir):
 
 
 def test_windowed_counts_finalise_after_watermark(spark, scratch_dir):
+    base = 1600002000  # 2020-09-13T13:00:00Z, on an hour boundary
     rows = [
-        ("a", 0), ("b", 100), ("c", 3600 * 10),  # first file: two rows in hour 0, one in hour 10
-        ("d", 50), ("e", 3600 * 30),  # second file: a late row for hour 0, and hour 30
+        ("a", base), ("b", base + 100), ("c", base + 3600 * 10),  # first file: two rows in hour 0, one in hour 10
+        ("d", base + 50), ("e", base + 3600 * 30), ("c", base + 3600 * 10),  # second: late row, hour 30, a repeat
     ]
 
     def author(sec):
@@ -116,6 +118,6 @@ def test_windowed_counts_finalise_after_watermark(spark, scratch_dir):
         table = pa.Table.from_pandas(frame, schema=pa.schema([(c, pa.string()) for c in schema]), preserve_index=False)
         pq.write_table(table, os.path.join(folder, f"part-{i}.parquet"))
         got = streams.stream_windowed_commits(spark, folder, out, ckpt, lateness="1 hour").collect()
-    counts = sorted((r.window_start.hour + 24 * (r.window_start.day - 1), r.commits) for r in got)
+    counts = sorted((int(r.window_start.replace(tzinfo=timezone.utc).timestamp() - base) // 3600, r.commits) for r in got)
     # Hour 0 was final once the watermark passed it; the late row "d" is dropped.
     assert counts == [(0, 2), (10, 1)]
