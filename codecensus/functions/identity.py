@@ -34,14 +34,21 @@ _INNER = (
 )
 
 
-def _stage_cell(cell: Column, role: str) -> Column:
-    """Parse the cell: wrapper text and whether the text was strict JSON."""
-    outer = F.from_json(cell, f"struct<{role}: string, _corrupt_record: string>", _STRICT)
-    return F.struct(
-        cell.isNull().alias("is_null"),
-        (cell.isNotNull() & outer["_corrupt_record"].isNotNull()).alias("malformed"),
-        outer[role].alias("wrapper"),
-    )
+def _stage_cell(cell: Column, role: str, flag_malformed: bool) -> Column:
+    """Parse the cell: wrapper text and, when asked, whether the text was strict JSON.
+
+    Text that is not strict JSON yields no wrapper either way; keeping the
+    raw text of such cells (to tell "malformed" from "incomplete") costs a
+    second copy per row, so it is done only when the reason is wanted.
+    """
+    if flag_malformed:
+        outer = F.from_json(cell, f"struct<{role}: string, _corrupt_record: string>", _STRICT)
+        malformed = cell.isNotNull() & outer["_corrupt_record"].isNotNull()
+    else:
+        options = {k: v for k, v in _STRICT.items() if k != "columnNameOfCorruptRecord"}
+        outer = F.from_json(cell, f"struct<{role}: string>", options)
+        malformed = F.lit(False)
+    return F.struct(cell.isNull().alias("is_null"), malformed.alias("malformed"), outer[role].alias("wrapper"))
 
 
 def _stage_wrapper(stage: Column) -> Column:
@@ -78,21 +85,26 @@ def with_identity(
     names: tuple[str, ...],
     problem: str | None = None,
     drop_source: bool = True,
+    barrier: bool = True,
 ) -> DataFrame:
     """Add the six typed outputs of ``role`` decoded from ``column``.
 
     ``names`` gives the output names for name, email, time_sec, tz_offset,
     date seconds and date nanos, in that order.  With ``problem`` set, a
     column of that name holds ``null``/``malformed``/``incomplete`` for an
-    unreadable record and NULL for a readable one.
+    unreadable record and NULL for a readable one.  ``barrier`` passes the
+    decoded record through a one-row generator so later filters cannot be
+    pushed below the parse; a job that filters nothing (writing the cleaned
+    table) turns it off and saves a copy of every row.
     """
     tmp = f"__{role}_identity"
-    staged = df.withColumn(tmp, _stage_cell(F.col(column), role))
+    staged = df.withColumn(tmp, _stage_cell(F.col(column), role, flag_malformed=problem is not None))
     staged = staged.withColumn(tmp, _stage_wrapper(F.col(tmp)))
     # Pass the decoded record through a one-row generator.  A filter on a
     # decoded field can then be pushed no lower than this point, so it reads
     # the decoded record instead of parsing the JSON a second time.
-    staged = staged.withColumn(tmp, F.explode_outer(F.array(F.col(tmp))))
+    if barrier:
+        staged = staged.withColumn(tmp, F.explode_outer(F.array(F.col(tmp))))
     stage = F.col(tmp)
     inner = stage["inner"]
     ok = _readable(stage)

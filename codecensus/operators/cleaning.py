@@ -49,16 +49,20 @@ def language_lists(languages: DataFrame) -> DataFrame:
 ROLE_COLUMNS = {"author": schemas.AUTHOR_COLUMNS, "committer": schemas.COMMITTER_COLUMNS}
 
 
-def clean_commits(raw: DataFrame, roles: tuple[str, ...] = ("author", "committer")) -> DataFrame:
+def clean_commits(
+    raw: DataFrame, roles: tuple[str, ...] = ("author", "committer"), for_filtering: bool = True
+) -> DataFrame:
     """Flatten the author and committer JSON into twelve typed identity columns.
 
     Other columns are kept as stored; the raw ``author`` and ``committer``
     text is dropped.  A report that reads only author fields passes
-    ``roles=("author",)`` and never parses the committer record.
+    ``roles=("author",)`` and never parses the committer record.  With
+    ``for_filtering`` (the default) filters on decoded fields stay above the
+    parse; a job that only writes the cleaned rows passes False.
     """
     out = raw.select(*schemas.COMMIT_KEEP, *roles)
     for role in roles:
-        out = with_identity(out, role, role, ROLE_COLUMNS[role])
+        out = with_identity(out, role, role, ROLE_COLUMNS[role], barrier=for_filtering)
     names = [c for c in schemas.CLEAN_COMMITS.fieldNames() if c in schemas.COMMIT_KEEP or any(c in ROLE_COLUMNS[r] for r in roles)]
     return out.select(*names)
 

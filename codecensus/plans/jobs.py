@@ -59,7 +59,7 @@ def clean_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_commits(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned commit table: twelve typed author and committer columns per row."""
-    return _commits(spark, root)
+    return cleaning.clean_commits(read_table(spark, root, "commits"), for_filtering=False)
 
 
 def identity_quarantine(spark: SparkSession, root: str) -> DataFrame:

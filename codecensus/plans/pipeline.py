@@ -56,7 +56,7 @@ def write_clean_commits(
     """
     source = table_path(raw_root, "commits", fmt)
     raw = read_table(spark, raw_root, "commits", fmt)
-    write_table(cleaning.clean_commits(raw), out_path, inputs=(source,))
+    write_table(cleaning.clean_commits(raw, for_filtering=False), out_path, inputs=(source,))
     if quarantine_path:
         write_table(cleaning.identity_quarantine(raw), quarantine_path, inputs=(source,))
     return spark.read.schema(schemas.CLEAN_COMMITS).parquet(out_path)

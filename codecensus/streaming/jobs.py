@@ -59,7 +59,7 @@ def stream_clean_commits(
     The file sink records each committed batch in its log, so a restart from
     ``checkpoint`` neither loses nor repeats rows.  Returns the table.
     """
-    cleaned = cleaning.clean_commits(read_stream(spark, source, "commits", file_name, **read))
+    cleaned = cleaning.clean_commits(read_stream(spark, source, "commits", file_name, **read), for_filtering=False)
     writer = cleaned.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", table)
     _run(writer.outputMode("append"))
     return spark.read.schema(schemas.CLEAN_COMMITS).parquet(table)
