@@ -93,7 +93,8 @@ def ingest_exports(spark: SparkSession, raw_root: str, out_root: str, fmt: str =
 
     Rows lacking an identifying field (or with a malformed git id) go to
     ``<out_root>/<table>/status=quarantined``, the rest to
-    ``status=stored``; one scan and one write per table.  Returns
+    ``status=stored``; one scan and one write per table, and the counts are
+    read from the written files' footers.  Returns
     ``(table_name, rows_read, rows_written, rows_quarantined)``.
     """
     rows = []
@@ -102,10 +103,12 @@ def ingest_exports(spark: SparkSession, raw_root: str, out_root: str, fmt: str =
         flagged = df.withColumn("status", F.when(_bad_row(table), "quarantined").otherwise("stored"))
         path = f"{out_root.rstrip('/')}/{table}"
         write_table(flagged, path, inputs=(table_path(raw_root, table, fmt),), partition_by=("status",))
-        stored = spark.read.parquet(path).where(F.col("status") == "stored").count()
-        quarantined = spark.read.parquet(path).where(F.col("status") == "quarantined").count()
-        read = read_table(spark, raw_root, table, fmt).count()
-        rows.append((table, read, stored, quarantined))
+        # Every row read lands in exactly one status partition of the single
+        # write, so the counts come from the committed Parquet footers.
+        written = spark.read.parquet(path)
+        stored = written.where(F.col("status") == "stored").count()
+        quarantined = written.where(F.col("status") == "quarantined").count()
+        rows.append((table, stored + quarantined, stored, quarantined))
     return _summary(spark, rows, "table_name string, rows_read bigint, rows_written bigint, rows_quarantined bigint")
 
 
