@@ -1,8 +1,8 @@
 """Language reports over the cleaned language table.
 
 Input is ``(repo_name, language_name, language_bytes)`` as produced by
-``cleaning.clean_languages``.  Row-level reports count every input row, as the
-original reports do; repository-level reports count each distinct
+``cleaning.clean_languages``.  Row-level reports count every input row,
+repeated rows again; repository-level reports count each distinct
 ``repo_name`` once (repeated rows of one repository are copies).
 """
 
