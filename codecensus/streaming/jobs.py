@@ -10,7 +10,7 @@ from codecensus.functions.dates import utc_date
 from codecensus.operators import activity, cleaning
 from codecensus.operators.files import BUILD_MARKERS, marker_matches
 from codecensus.operators.ranking import ranked
-from codecensus.session import work_dir
+from codecensus.session import path_exists, work_dir
 
 
 def read_stream(
@@ -100,13 +100,27 @@ def stream_most_active_repos(
 ) -> DataFrame:
     """Keep recent-commit counts per repo_name text in state and the top ``k`` up to date.
 
-    Recency uses the pinned ``as_of``, so the ranking does not depend on
-    arrival time.
+    Recency uses the pinned ``as_of``, so counts only grow.  The stream runs
+    in update mode: each batch emits just the groups it changed, and the new
+    ranking is the top ``k`` of the previous ranking and those groups, which
+    is exact because an unchanged group cannot overtake the previous k-th.
+    Replaying a batch gives the same ranking.
     """
     rows = cleaning.clean_commits(read_stream(spark, source, "commits", file_name, **read), roles=("author",))
     counts = rows.where(activity.is_recent(as_of, days)).groupBy("repo_name").agg(F.count(F.lit(1)).alias("count"))
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-    _run(writer.foreachBatch(_overwrite_each_batch(result, lambda b: ranked(b, "count", "repo_name", k))))
+
+    def merge(batch: DataFrame, epoch_id: int) -> None:
+        session = batch.sparkSession
+        previous = []
+        if path_exists(session, f"{result}/_SUCCESS"):
+            previous = [tuple(r) for r in session.read.parquet(result).collect()]
+        earlier = session.createDataFrame(previous, "repo_name string, count bigint")
+        merged = batch.unionByName(earlier).groupBy("repo_name").agg(F.max("count").alias("count"))
+        top = ranked(merged, "count", "repo_name", k).collect()
+        session.createDataFrame(top, "repo_name string, count bigint").write.mode("overwrite").parquet(result)
+
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    _run(writer.foreachBatch(merge))
     return ranked(spark.read.parquet(result), "count", "repo_name", k)
 
 
