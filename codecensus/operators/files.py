@@ -255,3 +255,50 @@ def file_mode_counts(files: DataFrame) -> DataFrame:
     return per_repo.groupBy("mode").agg(
         F.sum("n").cast("bigint").alias("files"), F.count(F.lit(1)).alias("repos")
     ).select("mode", kind.alias("kind"), "files", "repos")
+
+
+def repo_file_flags(files: DataFrame, markers: tuple[str, ...] = BUILD_MARKERS) -> DataFrame:
+    """One row per repository with what the four file reports need, from one scan.
+
+    ``(repo_name, rows, readme_rows, markdown_rows, on_main, on_master, t0..tN)``
+    where ``t<i>`` tells whether a path contains the i-th distinct marker.
+    Every aggregate is partial per task, so the largest repository costs one
+    row per task.  The profile is small (one row per repository) and can be
+    checkpointed and reused.
+    """
+    tools = _unique(markers)
+    return files.groupBy("repo_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(readme_flag()).alias("readme_rows"),
+        F.count_if(markdown_flag()).alias("markdown_rows"),
+        F.bool_or(F.col("ref") == MAIN_REF).alias("on_main"),
+        F.bool_or(F.col("ref") == MASTER_REF).alias("on_master"),
+        *[F.bool_or(F.coalesce(F.col("path").contains(t), F.lit(False))).alias(f"t{i}") for i, t in enumerate(tools)],
+    )
+
+
+def reports_from_flags(flags: DataFrame, markers: tuple[str, ...] = BUILD_MARKERS) -> dict[str, DataFrame]:
+    """``main_vs_master``, ``readme_coverage``, ``markdown_coverage`` and ``build_tool_usage`` from a profile."""
+    tools = _unique(markers)
+    zero = F.lit(0).cast("bigint")
+    main = flags.agg(
+        F.count_if(F.coalesce("on_main", F.lit(False))).alias("main"),
+        F.count_if(F.coalesce("on_master", F.lit(False))).alias("master"),
+    )
+    readme = flags.agg(
+        F.coalesce(F.sum("readme_rows"), zero).cast("bigint").alias("repos_with_readme"),
+        F.coalesce(F.sum(F.col("rows") - F.col("readme_rows")), zero).cast("bigint").alias("repos_without_readme"),
+    )
+    markdown = flags.agg(
+        F.coalesce(F.sum("markdown_rows"), zero).cast("bigint").alias("repos_contains_markdown_different_from_readme")
+    )
+    per_tool = flags.agg(*[F.count_if(f"t{i}").alias(f"t{i}") for i in range(len(tools))])
+    stacked = per_tool.select(
+        F.explode(F.array(*[F.struct(F.lit(t).alias("tool"), F.col(f"t{i}").alias("n")) for i, t in enumerate(tools)])).alias("x")
+    ).select(F.col("x.tool").alias("tool"), F.col("x.n").cast("bigint").alias("count_repos"))
+    return {
+        "main_vs_master": main,
+        "readme_coverage": readme,
+        "markdown_coverage": markdown,
+        "build_tool_usage": stacked.orderBy(F.col("count_repos").desc(), F.col("tool").asc()),
+    }

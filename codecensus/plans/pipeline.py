@@ -8,6 +8,8 @@ stopped job leaves no half-written result that a rerun would trust.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from codecensus import schemas
 from codecensus.functions.text import strip_whitespace
 from codecensus.operators import activity, cleaning, dependencies, files, languages, licenses
 from codecensus.operators.graph import commit_repos
-from codecensus.session import path_exists, work_dir
+from codecensus.session import checkpoint_root, path_exists, work_dir
 from codecensus.sources.results import read_result, write_result, write_table
 from codecensus.sources.tables import CSV_OPTIONS, read_table, table_path
 
@@ -182,22 +184,38 @@ def report_plan(
     language: str = "C",
     dependency_language: str = "Python",
     as_of: int = activity.DEFAULT_AS_OF,
-) -> list[tuple[str, DataFrame]]:
-    """Every published report with its result name, over cleaned inputs."""
+) -> list[tuple[str, Callable[[], DataFrame]]]:
+    """Every published report with its result name, each built on demand.
+
+    The four file-listing reports share one per-repository profile of the
+    file table, checkpointed the first time one of them is needed, so the
+    largest table is scanned at most once.
+    """
+    shared: dict[str, dict[str, DataFrame]] = {}
+
+    def from_profile(name: str) -> Callable[[], DataFrame]:
+        def build() -> DataFrame:
+            if "profile" not in shared:
+                flags = files.repo_file_flags(files_df).checkpoint(eager=True)
+                shared["profile"] = files.reports_from_flags(flags)
+            return shared["profile"][name]
+
+        return build
+
     return [
-        ("top_15_languages", languages.top_languages(langs, 15)),
-        ("top_5_single_languages", languages.top_single_languages(langs, 5)),
-        ("mul_lang_stats", languages.multi_language_stats(langs)),
-        (f"mul_lang_combinations_{language}", languages.language_combinations(langs, language, 25)),
-        ("top_5_licenses", licenses.top_licenses(licenses_df, 5)),
-        ("main_vs_master", files.main_vs_master(files_df)),
-        ("repos_readme", files.readme_coverage(files_df, "files")),
-        ("repos_with_markdown", files.markdown_coverage(files_df, "files")),
-        ("top_build_tools_used", files.build_tool_usage(files_df)),
-        ("most_active_repos", activity.most_active_repos(commits, as_of)),
+        ("top_15_languages", lambda: languages.top_languages(langs, 15)),
+        ("top_5_single_languages", lambda: languages.top_single_languages(langs, 5)),
+        ("mul_lang_stats", lambda: languages.multi_language_stats(langs)),
+        (f"mul_lang_combinations_{language}", lambda: languages.language_combinations(langs, language, 25)),
+        ("top_5_licenses", lambda: licenses.top_licenses(licenses_df, 5)),
+        ("main_vs_master", from_profile("main_vs_master")),
+        ("repos_readme", from_profile("readme_coverage")),
+        ("repos_with_markdown", from_profile("markdown_coverage")),
+        ("top_build_tools_used", from_profile("build_tool_usage")),
+        ("most_active_repos", lambda: activity.most_active_repos(commits, as_of)),
         (
             f"top_5_dependencies_{dependency_language}",
-            dependencies.top_dependencies(contents_df, langs, dependency_language, 5),
+            lambda: dependencies.top_dependencies(contents_df, langs, dependency_language, 5),
         ),
     ]
 
@@ -225,6 +243,7 @@ def run_all_reports(
         write_clean_languages(spark, raw_root, clean_langs, fmt)
     if not is_complete(spark, clean_commits):
         write_clean_commits(spark, raw_root, clean_commits, fmt=fmt)
+    checkpoint_root(spark)
     langs = spark.read.schema(schemas.CLEAN_LANGUAGES).parquet(clean_langs)
     commits = spark.read.schema(schemas.CLEAN_COMMITS).parquet(clean_commits)
     plan = report_plan(
@@ -239,10 +258,10 @@ def run_all_reports(
     )
     results = f"{out_root}/results"
     summary = []
-    for name, df in plan:
+    for name, build in plan:
         path = f"{results}/{name}"
         if not is_complete(spark, path):
-            write_result(df, results, name)
+            write_result(build(), results, name)
         count = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(path).count()
         summary.append((name, count))
     return _summary(spark, summary, "report string, rows bigint")

@@ -61,3 +61,21 @@ def test_plans_scan_files_once(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     top = f.readme_coverage(df)._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" in top
+
+
+def test_reports_from_one_profile_match(spark):
+    from tests.conftest import data_root
+    from codecensus.sources.tables import read_table
+
+    for folder in ("odd", "sf0.01"):
+        df = read_table(spark, str(data_root() / folder), "files")
+        profile = f.reports_from_flags(f.repo_file_flags(df))
+        assert profile["main_vs_master"].collect() == f.main_vs_master(df).collect()
+        assert profile["readme_coverage"].collect() == f.readme_coverage(df).collect()
+        assert profile["markdown_coverage"].collect() == f.markdown_coverage(df).collect()
+        assert profile["build_tool_usage"].collect() == f.build_tool_usage(df).collect()
+    empty = listing(spark, [])
+    profile = f.reports_from_flags(f.repo_file_flags(empty))
+    assert [tuple(r) for r in profile["readme_coverage"].collect()] == [(0, 0)]
+    assert [tuple(r) for r in profile["main_vs_master"].collect()] == [(0, 0)]
+    assert len(profile["build_tool_usage"].collect()) == 14
