@@ -115,6 +115,7 @@ def ingest_exports(spark: SparkSession, raw_root: str, out_root: str, fmt: str =
 
 
 def ingest_exports_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the exports under ``root`` into a fresh folder and return the counts."""
     return ingest_exports(spark, root, work_dir(spark, "ingest"))
 
 
@@ -135,6 +136,7 @@ def test_extract(spark: SparkSession, raw_root: str, out_root: str, n: int = 100
 
 
 def test_extract_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cut extracts of the exports under ``root`` into a fresh folder and return their sizes."""
     return test_extract(spark, root, work_dir(spark, "extract"))
 
 
@@ -268,4 +270,5 @@ def run_all_reports(
 
 
 def run_all_reports_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run every published report over ``root`` into a fresh folder."""
     return run_all_reports(spark, root, work_dir(spark, "reports"))

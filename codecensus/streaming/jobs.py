@@ -226,30 +226,36 @@ def _fresh(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def stream_clean_commits_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream ``root``'s commit export through the cleaner into a fresh table."""
     out, ckpt = _fresh(spark, "stream-clean-commits")
     return stream_clean_commits(spark, root, out, ckpt, file_name="commits.parquet")
 
 
 def stream_daily_commits_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream ``root``'s commit export into distinct commits per day."""
     out, ckpt = _fresh(spark, "stream-daily-commits")
     return stream_daily_commits(spark, root, out, ckpt, file_name="commits.parquet")
 
 
 def stream_most_active_repos_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream ``root``'s commit export into the running most-active ranking."""
     out, ckpt = _fresh(spark, "stream-most-active")
     return stream_most_active_repos(spark, root, out, ckpt, file_name="commits.parquet")
 
 
 def stream_windowed_commits_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream ``root``'s commit export into watermarked hourly commit counts."""
     out, ckpt = _fresh(spark, "stream-windowed-commits")
     return stream_windowed_commits(spark, root, out, ckpt, file_name="commits.parquet")
 
 
 def stream_languages_upsert_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream ``root``'s language export into an upserted cleaned table."""
     out, ckpt = _fresh(spark, "stream-languages")
     return stream_languages_upsert(spark, root, out, ckpt, file_name="languages.parquet")
 
 
 def stream_build_tool_usage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream ``root``'s file listing into running build-tool adoption counts."""
     out, ckpt = _fresh(spark, "stream-build-tools")
     return stream_build_tool_usage(spark, root, out, ckpt, file_name="files.parquet")
