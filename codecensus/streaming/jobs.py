@@ -259,3 +259,16 @@ def stream_build_tool_usage_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream ``root``'s file listing into running build-tool adoption counts."""
     out, ckpt = _fresh(spark, "stream-build-tools")
     return stream_build_tool_usage(spark, root, out, ckpt, file_name="files.parquet")
+
+
+def compact_languages(spark: SparkSession, table: str, out: str) -> DataFrame:
+    """Write the current rows of an upserted language table to ``out`` as one batch.
+
+    The upsert table gains one partition per batch and is read by taking the
+    latest batch per repository; compacting it into a fresh folder keeps
+    reads cheap.  The result is laid out as batch 0 and can take further
+    upserts once the stream is pointed at it with a new checkpoint.
+    """
+    current = upserted_languages(spark, table).withColumn("batch", F.lit(0).cast("long"))
+    current.write.mode("overwrite").partitionBy("batch").parquet(out)
+    return upserted_languages(spark, out)

@@ -121,3 +121,13 @@ def test_windowed_counts_finalise_after_watermark(spark, scratch_dir):
     counts = sorted((int(r.window_start.replace(tzinfo=timezone.utc).timestamp() - base) // 3600, r.commits) for r in got)
     # Hour 0 was final once the watermark passed it; the late row "d" is dropped.
     assert counts == [(0, 2), (10, 1)]
+
+
+def test_compacted_language_table_keeps_rows(spark, scratch_dir):
+    folder, paths = split_export(scratch_dir, "languages")
+    for p in paths:
+        release(folder, p)
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    before = streams.stream_languages_upsert(spark, folder, out, ckpt, max_files_per_trigger=1).collect()
+    after = streams.compact_languages(spark, out, os.path.join(scratch_dir, "compact")).collect()
+    assert sorted(map(repr, before)) == sorted(map(repr, after))
