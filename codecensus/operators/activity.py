@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from codecensus.functions.dates import utc_month_text, utc_year, weekday_hour
 from codecensus.functions.repos import parent_list, repo_list
 from codecensus.functions.text import normalized_email
+from codecensus.operators.files import build_tool_repos
 from codecensus.operators.languages import repo_languages
 from codecensus.operators.ranking import ranked
 
@@ -240,14 +241,8 @@ def language_trend_by_year(commits: DataFrame, langs: DataFrame) -> DataFrame:
     commit rows listing it; repositories without a dated commit are left
     out.  Shows how the languages of newly started repositories shift.
     """
-    firsts = (
-        commits.select(F.explode(repo_list("repo_name")).alias("repo_name"), "date_seconds")
-        .groupBy("repo_name")
-        .agg(F.min("date_seconds").alias("first"))
-        .where(F.col("first").isNotNull())
-    )
-    joined = firsts.join(repo_languages(langs), "repo_name")
-    return joined.groupBy(utc_year("first").alias("year"), "language").agg(F.count(F.lit(1)).alias("repos"))
+    joined = first_commit_years(commits).join(repo_languages(langs), "repo_name")
+    return joined.groupBy("year", "language").agg(F.count(F.lit(1)).alias("repos"))
 
 
 def commit_parent_counts(commits: DataFrame) -> DataFrame:
@@ -264,3 +259,24 @@ def commit_parent_counts(commits: DataFrame) -> DataFrame:
         F.when(F.col("n") == 0, "root").when(F.col("n") == 1, "single").when(F.col("n") == 2, "merge").otherwise("octopus")
     )
     return per_commit.groupBy(kind.alias("kind")).agg(F.count(F.lit(1)).alias("commits"))
+
+
+def first_commit_years(commits: DataFrame) -> DataFrame:
+    """``(repo_name, year)``: UTC year of each repository's first authored commit."""
+    firsts = (
+        commits.select(F.explode(repo_list("repo_name")).alias("repo_name"), "date_seconds")
+        .groupBy("repo_name")
+        .agg(F.min("date_seconds").alias("first"))
+        .where(F.col("first").isNotNull())
+    )
+    return firsts.select("repo_name", utc_year("first").alias("year"))
+
+
+def build_tool_trend_by_year(commits: DataFrame, files: DataFrame) -> DataFrame:
+    """Repositories per (UTC year of their first authored commit, build tool).
+
+    Shows which build tools newly started repositories adopt over time; the
+    tool matches are those of the build-tool report.
+    """
+    joined = build_tool_repos(files).join(first_commit_years(commits), "repo_name")
+    return joined.groupBy("year", "tool").agg(F.count(F.lit(1)).alias("repos"))

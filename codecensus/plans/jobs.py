@@ -421,3 +421,8 @@ def commit_parent_counts(spark: SparkSession, root: str) -> DataFrame:
 def file_mode_counts(spark: SparkSession, root: str) -> DataFrame:
     """File rows and repositories per git mode."""
     return files_ops.file_mode_counts(_files(spark, root))
+
+
+def build_tool_trend_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Repositories per build tool and year of their first commit."""
+    return activity.build_tool_trend_by_year(_authored(spark, root), _files(spark, root))

@@ -21,7 +21,7 @@ REPORTS = [
     "monthly_active_repos", "top_authors", "author_committer_split", "commit_timezone_counts", "commit_hour_weekday",
     "repo_activity_summary", "dormant_repos", "language_activity", "new_authors_per_year", "commit_message_prefixes",
     "commit_date_anomalies", "approx_distinct_authors_per_repo", "shared_commit_repos", "language_trend_by_year",
-    "commit_parent_counts", "file_mode_counts", "top_licenses_normalized",
+    "commit_parent_counts", "file_mode_counts", "top_licenses_normalized", "build_tool_trend_by_year",
 ]
 
 TOP_K = ["top_languages", "top_single_languages", "language_combinations", "top_licenses", "most_active_repos",
