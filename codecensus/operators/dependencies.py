@@ -15,10 +15,10 @@ from pyspark.sql.window import Window
 
 from codecensus.functions.imports import (
     COMMON_LANGUAGES,
-    IMPORT_PATTERN,
     LANGUAGE_SUFFIXES,
     all_imports,
     first_import,
+    import_filter,
     suffix_for,
 )
 from codecensus.functions.languages import distinct_names
@@ -31,7 +31,7 @@ def _language_files(
 ) -> DataFrame:
     sfx = suffix_for(language, suffix)
     candidates = contents.where(
-        F.col("sample_path").endswith(sfx) & F.col("content").rlike(IMPORT_PATTERN)
+        F.col("sample_path").endswith(sfx) & import_filter("content")
     ).select("id", "sample_repo_name", "sample_path", *extra)
     return candidates.join(repos_using_language(langs, language), "sample_repo_name", "left_semi")
 
@@ -96,7 +96,7 @@ def top_dependencies_by_language(
         .join(F.broadcast(chosen), "language")
         .distinct()
     )
-    bodies = contents.where(F.col("content").rlike(IMPORT_PATTERN)).select(
+    bodies = contents.where(import_filter("content")).select(
         "sample_repo_name", "sample_path", first_import().alias("dependency")
     )
     matched = bodies.join(pairs, "sample_repo_name").where(F.col("sample_path").endswith(F.col("suffix")))
