@@ -6,7 +6,8 @@
 
 A single report is written as CSV with a header to ``<out>/<name>``; with
 ``--show`` it is printed instead.  ``--language`` sets the language of the
-reports that take one.
+reports that take one.  With ``--format csv`` the exports are read as
+``<root>/<table>.csv`` and converted to Parquet under ``<out>/exports`` once.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ import inspect
 from pyspark.sql import SparkSession
 
 from codecensus.plans import jobs, pipeline
-from codecensus.sources.results import write_result
+from codecensus.sources.results import write_result, write_table
+from codecensus.sources.tables import read_table, table_path
 
 # Result names of the published reports, where they differ from the job name.
 RESULT_NAMES = {
@@ -47,6 +49,15 @@ def result_name(report: str, language: str | None) -> str:
     return RESULT_NAMES.get(report, report)
 
 
+def convert_exports(spark: SparkSession, csv_root: str, parquet_root: str) -> str:
+    """Convert the CSV exports under ``csv_root`` to ``<parquet_root>/<table>.parquet`` once."""
+    for table in pipeline.TABLES:
+        target = table_path(parquet_root, table)
+        if not pipeline.is_complete(spark, target):
+            write_table(read_table(spark, csv_root, table, "csv"), target, inputs=(table_path(csv_root, table, "csv"),))
+    return parquet_root
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="codecensus", description=__doc__.splitlines()[0])
     parser.add_argument("report", choices=available() + ["run_all_reports"])
@@ -64,13 +75,16 @@ def main(argv: list[str] | None = None) -> None:
         kwargs = {"language": args.language} if args.language else {}
         pipeline.run_all_reports(spark, args.root, args.out, fmt=args.format, **kwargs).show(truncate=False)
         return
-    if args.format != "parquet":
-        parser.error("single reports read Parquet exports; convert CSV once with run_all_reports or ingest")
+    root = args.root
+    if args.format == "csv":
+        if not args.out:
+            parser.error("reading CSV exports needs --out, where they are converted to Parquet once")
+        root = convert_exports(spark, args.root, f"{args.out.rstrip('/')}/exports")
     job = getattr(jobs, args.report)
     kwargs = {}
     if args.language and "language" in inspect.signature(job).parameters:
         kwargs["language"] = args.language
-    df = job(spark, args.root, **kwargs)
+    df = job(spark, root, **kwargs)
     if args.show or not args.out:
         df.show(50, truncate=False)
     else:

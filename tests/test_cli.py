@@ -20,3 +20,14 @@ def test_report_written_by_name(spark, scratch_dir):
 def test_language_reports_named_by_language(spark, scratch_dir):
     main(["top_dependencies", "--root", str(data_root() / "sf0.001"), "--out", scratch_dir, "--language", "Java"])
     assert os.path.isdir(os.path.join(scratch_dir, "top_5_dependencies_Java"))
+
+
+def test_reports_from_csv_exports(spark, scratch_dir):
+    from codecensus.plans import pipeline
+
+    csv_root = os.path.join(scratch_dir, "csv")
+    pipeline.test_extract(spark, str(data_root() / "sf0.001"), csv_root, n=300)
+    out = os.path.join(scratch_dir, "out")
+    main(["main_vs_master", "--root", csv_root, "--format", "csv", "--out", out])
+    assert os.path.exists(os.path.join(out, "main_vs_master", "_SUCCESS"))
+    assert os.path.exists(os.path.join(out, "exports", "files.parquet", "_SUCCESS"))
