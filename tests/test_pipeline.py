@@ -148,3 +148,14 @@ def test_extract_rows_are_unchanged_input_rows(spark, scratch_dir):
         assert sum(extract.values()) == 500
         changed = [row for row, n in extract.items() if original[row] < n]
         assert not changed, (t, changed[:2])
+
+
+def test_write_table_refuses_input_spelled_differently(spark, scratch_dir):
+    root = copy_tables(scratch_dir)
+    source = os.path.join(root, "commits.parquet")
+    before = os.path.getsize(source)
+    cleaned = cleaning.clean_commits(spark.read.parquet(source))
+    for target in (source + "/", "file://" + source, os.path.relpath(source)):
+        with pytest.raises(ValueError):
+            write_table(cleaned, target, inputs=(source,))
+    assert os.path.getsize(source) == before
