@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from codecensus.session import checkpoint_root
 
 
+def _pairs(links: DataFrame, *ends: tuple[str, str]) -> DataFrame:
+    """One row ``(a, b)`` per link for each given pair of its columns."""
+    rows = F.array(*[F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in ends])
+    return links.select(F.explode(rows).alias("pair")).select("pair.a", "pair.b")
+
+
 def _nearest(links: DataFrame) -> DataFrame:
     """The smallest neighbour of every ``a``, with a second join key.
 
@@ -55,13 +61,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     star = star.where("a != b and not x and not y").select("a", "b").distinct().checkpoint()
     state = None
     while True:
-        both = star.union(star.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = _pairs(star, ("a", "b"), ("b", "a"))
         star = _star(_star(both, small=False), small=True).checkpoint()
         before, state = state, star.agg(
             F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")), F.bit_xor(F.xxhash64("b", "a"))
         ).first()
         if state == before:
             break
-    return star.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-        star.select("b", "b").distinct()
-    )
+    return _pairs(star, ("a", "b"), ("b", "b")).distinct().toDF("node", "component")
