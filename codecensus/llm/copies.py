@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codecensus.llm.tables import content_key, stored
+from codecensus.llm.tables import content_key, stored, take_documents
 
 #: A text on at least this share of rows is surely found to be frequent.
 FREQUENT = 0.005
@@ -18,9 +18,9 @@ def exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     return; a missing text counts as empty.  Of equal texts the longest
     original (in code points), then the smallest id stays.  Returns one row
     per row of ``docs``: ``doc_id, keep_id, group_size, kept, text_sha256``,
-    and ``document``, a hash of id and text.  Rows that repeat an id and text
-    are all reported, each as what it is; a missing id never wins over a
-    present one.
+    ``document``, a hash of id and text, and ``keep_document``, that of the row
+    that stays.  Rows that repeat an id and text are all reported, each as what
+    it is; a missing id never wins over a present one.
 
     Misra-Gries counters find the digests that may be frequent, at most
     1 / ``FREQUENT`` of them.  Their winners are computed with partial
@@ -37,8 +37,8 @@ def exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         ),
         "digests",
     )
-    best = F.min(F.struct((-F.col("length")).alias("shorter"), F.isnull("doc_id").alias("unnamed"), "doc_id"))
-    groups = (best["doc_id"].alias("keep_id"), F.count("*").alias("group_size"))
+    best = F.min(F.struct((-F.col("length")).alias("shorter"), F.isnull("doc_id").alias("unnamed"), "doc_id", "document"))
+    groups = (best["doc_id"].alias("keep_id"), best["document"].alias("keep_document"), F.count("*").alias("group_size"))
 
     frequent = rows.stat.freqItems(["text_sha256"], FREQUENT).select(F.explode("text_sha256_freqItems").alias("text_sha256"))
     winners = rows.join(F.broadcast(frequent), "text_sha256", "left_semi").groupBy("text_sha256").agg(*groups)
@@ -47,15 +47,11 @@ def exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     rest = rows.join(F.broadcast(winners), "text_sha256", "left_anti")
     rest = rest.join(rest.groupBy("text_sha256").agg(*groups), "text_sha256")
     return hot.unionByName(rest).select(
-        "doc_id", "keep_id", "group_size", F.expr("doc_id <=> keep_id").alias("kept"), "text_sha256", "document"
+        "doc_id", "keep_id", "group_size", F.expr("doc_id <=> keep_id").alias("kept"), "text_sha256", "document", "keep_document"
     )
 
 
 def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, one for each distinct text, with all their columns."""
-    kept = exact_copies(docs, doc_id, text).where("kept").groupBy("document").agg(F.count("*").alias("times"))
-    key = content_key(doc_id, text)
-    once = docs.join(kept.where("times = 1"), key == F.col("document"), "left_semi")
-    # The same id and text recorded several times: keep one of the rows.
-    again = docs.join(kept.where("times > 1"), key == F.col("document"), "left_semi").dropDuplicates([doc_id, text])
-    return once.unionByName(again)
+    kept = exact_copies(docs, doc_id, text).where("document = keep_document").groupBy("document")
+    return take_documents(docs, kept.agg(F.count("*").alias("times"), F.lit(1).alias("copies")), doc_id, text)

@@ -25,7 +25,7 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Documents whose texts differ in white space at most."""
-    return copies.exact_copies(read(spark, root, "documents")).drop("document")
+    return copies.exact_copies(read(spark, root, "documents")).drop("document", "keep_document")
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from codecensus.llm.tables import content_key, running_totals, spread_join, stored
+from codecensus.llm.tables import content_key, running_totals, spread_join, stored, take_documents
 
 #: Random offsets that are tried per source; the one nearest the target is used.
 OFFSETS = 32
@@ -57,7 +57,7 @@ def mix_sources(
     """Decide how often each document enters a mix that meets its source's target.
 
     Returns per row ``doc_id, size, source_size, target, taken, copies`` and
-    ``document``, a hash of id and text.  Sizes count words between white
+    ``document``, a hash of id, text and source.  Sizes count words between white
     space; a missing text has none, and a missing source is a source.
 
     Each source's documents are put in order of size and the expected copies
@@ -70,7 +70,7 @@ def mix_sources(
         docs.select(
             F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
             F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
-            content_key(doc_id, text).alias("document"),
+            content_key(doc_id, text, source).alias("document"),
         ).withColumn("one", F.lit(1).cast("long")).withColumn("longer", -F.col("size")),
         "sizes",
     )
@@ -94,8 +94,5 @@ def mix_sources(
 
 def take_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """The rows of the mix with all their columns, each as often as it is taken."""
-    copies = mix_sources(docs, doc_id, text, source).where("copies > 0").groupBy("document").agg(
-        F.first("copies").cast("int").alias("copies")
-    )
-    taken = docs.join(copies, content_key(doc_id, text) == F.col("document"))
-    return taken.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*[docs[c] for c in docs.columns])
+    taken = mix_sources(docs, doc_id, text, source).groupBy("document").agg(F.count("*").alias("times"), F.sum("copies").alias("copies"))
+    return take_documents(docs, taken.where("copies > 0"), doc_id, text, source)

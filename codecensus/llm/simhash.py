@@ -138,5 +138,5 @@ def drop_near_duplicates(
     id and the text of the row that stays.
     """
     groups = near_duplicates(docs, shingle, bits, doc_id, text)
-    dropped = groups.where("component_id is not null and not doc_id <=> component_id").select(F.col("document").alias("_dropped"))
-    return docs.join(dropped, content_key(doc_id, text) == F.col("_dropped"), "left_anti")
+    dropped = groups.where("component_id is not null and not doc_id <=> component_id").select("document")
+    return docs.join(dropped, content_key(doc_id, text) == dropped["document"], "left_anti")

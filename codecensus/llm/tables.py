@@ -103,6 +103,19 @@ def spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "left")
     ).drop("_spread")
 
 
-def content_key(doc_id: str = "doc_id", text: str = "text") -> Column:
-    """A hash of id and text: rows that share it are the same document recorded again."""
-    return F.xxhash64(F.col(doc_id), F.col(text))
+def content_key(*columns: str) -> Column:
+    """A hash of a row's id and text (and more): rows that share it are the same document recorded again."""
+    return F.xxhash64(*columns)
+
+
+def take_documents(docs: DataFrame, chosen: DataFrame, *identity: str) -> DataFrame:
+    """The documents named in ``chosen``, with all columns of ``docs``, as often as it says.
+
+    ``chosen`` holds ``document``, the ``content_key`` of the ``identity``
+    columns, ``times``, how many rows of ``docs`` share it, and ``copies``, how
+    many are wanted.  Where several rows share a document, one stands for all.
+    """
+    rows = docs.select(F.struct("*").alias("row"), content_key(*identity).alias("document"))
+    once = rows.join(chosen.where("times = 1"), "document")
+    again = rows.join(chosen.where("times > 1"), "document").dropDuplicates(["document"])
+    return once.unionByName(again).select("row", F.explode(F.expr("sequence(1, copies)"))).select("row.*")
