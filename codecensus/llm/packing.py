@@ -100,7 +100,7 @@ def pack_documents(
         return {
             "doc_tokens": np.array([len(ids) for ids in found], dtype=np.int64),
             "curve": hilbert_keys(points),
-            "ids": [ids.tobytes() for ids in found],
+            "ids": [ids.astype("<u2" if ids.max() < 1 << 16 else "<u4").tobytes() for ids in found],
         }
 
     made = text_columns(docs.select(F.col(doc_id).alias("doc_id"), text), ["doc_id"], text, tokens, "doc_tokens long, curve long, ids binary")
@@ -118,8 +118,9 @@ def pack_documents(
         starts = np.array([s for s, _ in tail])
         for batch in batches:
             rows, columns = [], [[] for _ in range(7)]
-            for k, (ids, before) in enumerate(zip(batch.column("ids"), batch.column("before").to_pylist())):
-                ids = np.frombuffer(ids.as_buffer(), dtype="<u4")
+            for k, (ids, size, before) in enumerate(zip(batch.column("ids"), *[batch.column(c).to_pylist() for c in ("doc_tokens", "before")])):
+                ids = ids.as_buffer()
+                ids = np.frombuffer(ids, dtype=f"<u{len(ids) // size}").astype("<u4")
                 last = before + len(ids)
                 inner = np.arange(before // length + 1, min(full, (last - 1) // length) + 1) * length
                 edges = np.unique([before, last, *inner[inner < last], *[s for s, _ in tail if before < s < last]])
@@ -138,4 +139,4 @@ def pack_documents(
                 arrays.append(pa.array(columns[6], pa.list_(pa.int32())))
             yield pa.RecordBatch.from_arrays(arrays, schema.names)
 
-    return made.join(places, "row").select("doc_id", "ids", "before").mapInArrow(pieces, schema)
+    return made.join(places, "row").select("doc_id", "ids", "doc_tokens", "before").mapInArrow(pieces, schema)
