@@ -157,16 +157,23 @@ def train(
 ) -> tuple[Classifier, dict[str | None, float]]:
     """Fit the classifier and the thresholds of languages on labelled documents.
 
-    Only documents outside the held-out fifth are used, at most ``most`` of
-    each class and only those of up to ``characters``, so that the sample fits
-    in one process whatever the corpus.  The sample is chosen by a hash of the
-    id.  Every fifth text of it sets the thresholds, the others train.
+    Only documents outside the held-out fifth are used, about ``most`` of each
+    class at most and only those of up to ``characters``, so that the sample
+    fits in one process whatever the corpus.  The sample is chosen by a hash of
+    the id.  Every fifth text of it sets the thresholds, the others train.
     """
-    marks = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    marks = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    marks = marks.where(~held_out())
+    known = {r.toxic: r["count"] for r in marks.groupBy("toxic").count().collect()}
+    share = F.lit(0.0)
+    for mark, count in known.items():
+        share = F.when(F.col("toxic") == mark, most / count).otherwise(share)
+    chosen = marks.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30)) / (1 << 30) < share)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    rows = rows.where(~held_out()).where(F.char_length("text").between(1, characters)).join(marks, "doc_id")
-    order = F.xxhash64("doc_id", F.lit(1))
-    sample = [r for mark in (0, 1) for r in rows.where(F.col("toxic") == mark).orderBy(order, "text").limit(most).collect()]
+    # The chosen ids are about 2 * most rows, so they go to every task and no text is shuffled.
+    rows = rows.where(F.char_length("text").between(1, characters)).join(F.broadcast(chosen), "doc_id")
+    rows = rows.groupBy("doc_id", "toxic").agg(F.min(F.struct("text", "lang")).alias("document")).select("doc_id", "toxic", "document.*")
+    sample = sorted(rows.collect(), key=lambda r: (r.toxic, zlib.crc32(f"{r.doc_id}".encode()), r.doc_id))
     model = Classifier()
     if len({r.toxic for r in sample}) < 2:
         return model, {}
