@@ -88,7 +88,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.show or not args.out:
         df.show(50, truncate=False)
     else:
-        write_result(df, args.out, result_name(args.report, args.language))
+        # A ranking keeps its order over part files, and whole tables don't pass through one task.
+        write_result(df, args.out, result_name(args.report, args.language), single_file=False)
 
 
 if __name__ == "__main__":

@@ -45,8 +45,8 @@ def utc_month_text(c: Column | str) -> Column:
 
 
 def utc_date(c: Column | str) -> Column:
-    """UTC calendar day of epoch seconds as a DATE."""
-    return F.date_from_unix_date(epoch_day(c).cast("int"))
+    """UTC calendar day of epoch seconds as a DATE; NULL beyond the days that a DATE can hold."""
+    return F.date_from_unix_date(epoch_day(c).try_cast("int"))
 
 
 def weekday_hour(local_seconds: Column) -> tuple[Column, Column]:

@@ -4,7 +4,8 @@ A record is readable when the cell is strict JSON (double quotes only) whose
 top-level key, ``author`` or ``committer`` in exact case, holds an object
 with the keys ``name``, ``email``, ``time_sec`` and ``date``, and ``date`` is
 an object.  ``tz_offset``, ``date.seconds`` and ``date.nanos`` may be absent.
-An unreadable record gives NULL in all six outputs; a key that is present
+Text after the object makes a record unreadable, and so does a wrapper that
+is a string holding JSON.  An unreadable record gives NULL in all six outputs; a key that is present
 with the value ``null`` gives NULL only in its own output.
 
 Decoding runs as three narrow projections, so each JSON text is parsed once:
@@ -41,14 +42,17 @@ def _stage_cell(cell: Column, role: str, flag_malformed: bool) -> Column:
     raw text of such cells (to tell "malformed" from "incomplete") costs a
     second copy per row, so it is done only when the reason is wanted.
     """
+    # As the only element of an array, a record followed by more text is no valid JSON or not alone.
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), cell, F.lit("]"))) == 1, F.lit(False))
+    is_object = cell.rlike(rf'"{role}"\s*:\s*\{{')
     if flag_malformed:
         outer = F.from_json(cell, f"struct<{role}: string, _corrupt_record: string>", _STRICT)
-        malformed = cell.isNotNull() & outer["_corrupt_record"].isNotNull()
+        malformed = cell.isNotNull() & (outer["_corrupt_record"].isNotNull() | ~alone)
     else:
         options = {k: v for k, v in _STRICT.items() if k != "columnNameOfCorruptRecord"}
         outer = F.from_json(cell, f"struct<{role}: string>", options)
         malformed = F.lit(False)
-    return F.struct(cell.isNull().alias("is_null"), malformed.alias("malformed"), outer[role].alias("wrapper"))
+    return F.struct(cell.isNull().alias("is_null"), malformed.alias("malformed"), F.when(alone & is_object, outer[role]).alias("wrapper"))
 
 
 def _stage_wrapper(stage: Column) -> Column:

@@ -18,8 +18,9 @@ from codecensus.functions.text import col_of, integer_text_to_long
 _RECORD_SCHEMA = (
     "struct<language: array<struct<name: string, bytes: string>>, _corrupt_record: string>"
 )
-# Python's None where a value stands: after ':', '[' or ',' and before ',', '}' or ']'.
-_PY_NONE = r"(?<=[:\[,]\s{0,32})None(?=\s*[,}\]])"
+# Python's None outside quoted text: each match goes on from the last one's end
+# and steps over whole quoted strings.
+_PY_NONE = r"""\G((?:[^'"N]++|'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|N(?!one))*+)None"""
 _LENIENT = {
     "allowSingleQuotes": "true",
     "allowBackslashEscapingAnyCharacter": "true",
@@ -28,7 +29,7 @@ _LENIENT = {
 
 
 def _python_none_to_null(text: Column) -> Column:
-    return F.when(F.instr(text, "None") > 0, F.regexp_replace(text, _PY_NONE, "null")).otherwise(text)
+    return F.when(F.instr(text, "None") > 0, F.regexp_replace(text, _PY_NONE, "$1null")).otherwise(text)
 
 
 def parse_language_record(c: Column | str = "language") -> Column:
@@ -40,11 +41,14 @@ def parse_language_record(c: Column | str = "language") -> Column:
     """
     text = col_of(c)
     options = dict(_LENIENT, columnNameOfCorruptRecord="_corrupt_record")
-    record = F.from_json(_python_none_to_null(text), _RECORD_SCHEMA, options)
+    json = _python_none_to_null(text)
+    record = F.from_json(json, _RECORD_SCHEMA, options)
+    # As the only element of an array, a record followed by more text is no valid JSON or not alone.
+    alone = F.size(F.from_json(F.concat(F.lit("["), json, F.lit("]")), "array<string>", _LENIENT)) == 1
     entries = F.coalesce(
         record["language"], F.array().cast("array<struct<name: string, bytes: string>>")
     )
-    readable = text.isNotNull() & record["_corrupt_record"].isNull()
+    readable = text.isNotNull() & record["_corrupt_record"].isNull() & F.coalesce(alone, F.lit(False))
     return F.struct(readable.alias("readable"), entries.alias("entries"))
 
 
@@ -75,8 +79,7 @@ def decode_language_record(c: Column | str = "language") -> Column:
 def parse_language_list(c: Column | str = "language_name") -> Column:
     """Decode list text such as ``['C', 'Go']`` into ``array<string>``.
 
-    A column that is already an array is returned unchanged.  NULL or
-    malformed text gives NULL.
+    NULL or malformed text gives NULL.
     """
     return F.from_json(_python_none_to_null(col_of(c)), "array<string>", _LENIENT)
 

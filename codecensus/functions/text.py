@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Number text: digits with an optional fraction and exponent.  Spark's JSON
+# Whole numbers as text: digits with an optional zero fraction.  Spark's JSON
 # reader renders an unquoted 12.0 read into a string field as "12.0" or in
-# exponent form ("1.44017954E9"), so both forms are accepted.
-_NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# exponent form ("1.44017954E9"), so that form is accepted too.
+_WHOLE_TEXT = r"^-?[0-9]+(\.0+)?\z"
+_EXPONENT_TEXT = r"^-?[0-9]+(\.[0-9]{1,18})?[eE]\+?[0-9]+\z"
 
 
 def col_of(c: Column | str) -> Column:
@@ -22,8 +23,8 @@ def integer_text_to_long(c: Column | str) -> Column:
     The value goes through an exact decimal, never a double.
     """
     c = col_of(c)
-    exact = c.try_cast("decimal(38,9)")
-    whole = c.rlike(_NUMBER_TEXT) & (exact == F.floor(exact))
+    exact = c.try_cast("decimal(38,18)")
+    whole = c.rlike(_WHOLE_TEXT) | (c.rlike(_EXPONENT_TEXT) & (exact == F.floor(exact)))
     return F.when(whole, exact.try_cast("bigint"))
 
 

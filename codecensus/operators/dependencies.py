@@ -9,6 +9,9 @@ small and splits skewed repositories otherwise.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -96,7 +99,9 @@ def top_dependencies_by_language(
         .join(F.broadcast(chosen), "language")
         .distinct()
     )
-    bodies = contents.where(import_filter("content")).select(
+    suffixes = [F.col("sample_path").endswith(s) for s in {LANGUAGE_SUFFIXES.get(lang, "") for lang in languages}]
+    sources = contents.where(reduce(or_, suffixes, F.lit(False)))
+    bodies = sources.where(import_filter("content")).select(
         "sample_repo_name", "sample_path", first_import().alias("dependency")
     )
     matched = bodies.join(pairs, "sample_repo_name").where(F.col("sample_path").endswith(F.col("suffix")))

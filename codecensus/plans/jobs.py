@@ -22,19 +22,33 @@ from codecensus.operators import (
     languages,
     licenses as licenses_ops,
 )
-from codecensus.sources.tables import read_table
+from codecensus import schemas
+from codecensus.sources.tables import read_table, table_path
+
+
+def _cleaned(spark: SparkSession, root: str, name: str, mark: str) -> bool:
+    """Whether the table under ``root`` was cleaned before, as its column ``mark`` tells."""
+    return mark in spark.read.parquet(table_path(root, name)).columns
 
 
 def _langs(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned languages, from the raw export or a table that is cleaned already."""
+    if _cleaned(spark, root, "languages", "language_name"):
+        return cleaning.language_lists(spark.read.parquet(table_path(root, "languages")))
     return cleaning.clean_languages(read_table(spark, root, "languages"))
 
 
 def _commits(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned commits, from the raw export or a table that is cleaned already."""
+    if _cleaned(spark, root, "commits", "date_seconds"):
+        return read_table(spark, root, "commits", schema=schemas.CLEAN_COMMITS)
     return cleaning.clean_commits(read_table(spark, root, "commits"))
 
 
 def _authored(spark: SparkSession, root: str) -> DataFrame:
     """Commits with only the author record decoded, for reports that ignore the committer."""
+    if _cleaned(spark, root, "commits", "date_seconds"):
+        return _commits(spark, root)
     return cleaning.clean_commits(read_table(spark, root, "commits"), roles=("author",))
 
 

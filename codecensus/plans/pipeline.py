@@ -86,7 +86,7 @@ def _bad_row(table: str) -> F.Column:
     for c in schemas.REQUIRED[table]:
         bad = bad | F.coalesce(strip_whitespace(F.col(c)) == "", F.lit(True))
     for c in schemas.GIT_IDS.get(table, ()):
-        bad = bad | ~F.coalesce(F.col(c).rlike("^[0-9a-f]{40}$"), F.lit(False))
+        bad = bad | ~F.coalesce(F.col(c).rlike(r"^[0-9a-f]{40}\z"), F.lit(False))
     return bad
 
 

@@ -36,6 +36,15 @@ def bind_by_name(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def _require(df: DataFrame, name: str, schema: StructType) -> DataFrame:
+    """Refuse a table that lacks a column its rows are identified or decoded by."""
+    needed = {*schemas.REQUIRED.get(name, ()), *schemas.DECODED.get(name, ())} & set(schema.fieldNames())
+    missing = sorted(needed - {c.lower() for c in df.columns})
+    if missing:
+        raise ValueError(f"table {name} has no column {', '.join(missing)}")
+    return df
+
+
 def read_table(
     spark: SparkSession,
     root: str,
@@ -54,10 +63,10 @@ def read_table(
     schema = schema or schemas.RAW[name]
     path = path or table_path(root, name, fmt)
     if fmt == "parquet":
-        return bind_by_name(spark.read.parquet(path), schema)
+        return bind_by_name(_require(spark.read.parquet(path), name, schema), schema)
     if fmt == "csv":
         reader = spark.read.options(**CSV_OPTIONS)
         if name in schemas.MULTILINE:
             reader = reader.option("multiLine", "true")
-        return bind_by_name(reader.csv(path), schema)
+        return bind_by_name(_require(reader.csv(path), name, schema), schema)
     return bind_by_name(spark.read.format(fmt).load(path), schema)

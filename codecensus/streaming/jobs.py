@@ -10,7 +10,7 @@ from codecensus.functions.dates import utc_date
 from codecensus.operators import activity, cleaning
 from codecensus.operators.files import BUILD_MARKERS, marker_matches
 from codecensus.operators.ranking import ranked
-from codecensus.session import path_exists, work_dir
+from codecensus.session import is_folder, path_exists, work_dir
 
 
 def read_stream(
@@ -72,12 +72,12 @@ def stream_daily_commits(
 
     Rows are de-duplicated on (day, commit) in state across batches, and no
     row is dropped for lateness; each batch rewrites the small per-day
-    result.
+    result.  Dates too far off for a calendar day count nowhere.
     """
     rows = cleaning.clean_commits(read_stream(spark, source, "commits", file_name, **read), roles=("author",))
     days = (
-        rows.where(F.col("date_seconds").isNotNull())
-        .select(utc_date("date_seconds").alias("day"), "commit")
+        rows.select(utc_date("date_seconds").alias("day"), "commit")
+        .where(F.col("day").isNotNull())
         .dropDuplicates(["day", "commit"])
         .groupBy("day")
         .agg(F.count(F.lit(1)).alias("commits"))
@@ -104,24 +104,29 @@ def stream_most_active_repos(
     in update mode: each batch emits just the groups it changed, and the new
     ranking is the top ``k`` of the previous ranking and those groups, which
     is exact because an unchanged group cannot overtake the previous k-th.
-    Replaying a batch gives the same ranking.
+    Every batch writes a ranking of its own (``batch=<id>``) from the one
+    before it, so a stop at any point loses nothing and a replayed batch gives
+    the same ranking.
     """
     rows = cleaning.clean_commits(read_stream(spark, source, "commits", file_name, **read), roles=("author",))
     counts = rows.where(activity.is_recent(as_of, days)).groupBy("repo_name").agg(F.count(F.lit(1)).alias("count"))
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
-        previous = []
-        if path_exists(session, f"{result}/_SUCCESS"):
-            previous = [tuple(r) for r in session.read.parquet(result).collect()]
-        earlier = session.createDataFrame(previous, "repo_name string, count bigint")
+        earlier = session.createDataFrame([], "repo_name string, count bigint")
+        if epoch_id and path_exists(session, f"{result}/batch={epoch_id - 1}/_SUCCESS"):
+            earlier = session.read.parquet(f"{result}/batch={epoch_id - 1}")
         merged = batch.unionByName(earlier).groupBy("repo_name").agg(F.max("count").alias("count"))
         top = ranked(merged, "count", "repo_name", k).collect()
-        session.createDataFrame(top, "repo_name string, count bigint").write.mode("overwrite").parquet(result)
+        top = session.createDataFrame(top, "repo_name string, count bigint")
+        top.write.mode("overwrite").parquet(f"{result}/batch={epoch_id}")
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     _run(writer.foreachBatch(merge))
-    return ranked(spark.read.parquet(result), "count", "repo_name", k)
+    rankings = spark.read.parquet(result)
+    last = rankings.agg(F.max("batch")).first()[0]
+    latest = rankings.where(F.col("batch") == last).drop("batch") if last is not None else rankings.drop("batch")
+    return ranked(latest, "count", "repo_name", k)
 
 
 def stream_windowed_commits(
@@ -131,20 +136,28 @@ def stream_windowed_commits(
     checkpoint: str,
     window: str = "1 hour",
     lateness: str = "6 hours",
+    until: int = activity.DEFAULT_AS_OF,
+    untrusted: str | None = None,
     file_name: str | None = None,
     **read,
 ) -> DataFrame:
     """Commits per event-time window, emitted once the watermark passes the window.
 
-    The watermark trails the latest author date seen by ``lateness``; rows
-    older than that are dropped, a commit delivered again within the bound
-    counts once, and finished windows are appended to the table ``table``
-    exactly once.  Returns ``(window_start, window_end, commits)``.
+    Event time is the committer date, in whose order the export arrives.  The
+    watermark trails the latest one seen by ``lateness``; rows older than that
+    are dropped, a commit delivered again within the bound counts once, and
+    finished windows are appended to the table ``table`` exactly once.  Dates
+    before 1970 or after ``until`` can't be true and would carry the watermark
+    away; such rows are left out, and kept in the table ``untrusted`` if one is
+    named.  Returns ``(window_start, window_end, commits)``.
     """
-    rows = cleaning.clean_commits(read_stream(spark, source, "commits", file_name, **read), roles=("author",))
-    timed = rows.where(F.col("date_seconds").isNotNull()).select(
-        F.timestamp_seconds("date_seconds").alias("ts"), "commit"
-    )
+    rows = cleaning.clean_commits(read_stream(spark, source, "commits", file_name, **read), roles=("committer",))
+    dated = rows.where(F.col("committer_date_seconds").isNotNull())
+    sound = F.col("committer_date_seconds").between(0, until)
+    if untrusted:
+        aside = dated.where(~sound).select("commit", "committer_date_seconds").writeStream.format("parquet")
+        _run(aside.option("checkpointLocation", f"{checkpoint}-untrusted").option("path", untrusted))
+    timed = dated.where(sound).select(F.timestamp_seconds("committer_date_seconds").alias("ts"), "commit")
     counts = (
         timed.withWatermark("ts", lateness)
         .dropDuplicatesWithinWatermark(["commit"])
@@ -220,6 +233,14 @@ def stream_build_tool_usage(
 
 # Jobs over an export folder, each in a fresh output folder -----------------------
 
+def _export(spark: SparkSession, root: str, table: str) -> dict[str, str | None]:
+    """Where a stream finds an export: its folder of part files, or its single file under ``root``."""
+    path = f"{root.rstrip('/')}/{table}.parquet"
+    if is_folder(spark, path):
+        return {"source": path, "file_name": None}
+    return {"source": root, "file_name": f"{table}.parquet"}
+
+
 def _fresh(spark: SparkSession, name: str) -> tuple[str, str]:
     base = work_dir(spark, name)
     return f"{base}/out", f"{base}/checkpoint"
@@ -228,37 +249,37 @@ def _fresh(spark: SparkSession, name: str) -> tuple[str, str]:
 def stream_clean_commits_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream ``root``'s commit export through the cleaner into a fresh table."""
     out, ckpt = _fresh(spark, "stream-clean-commits")
-    return stream_clean_commits(spark, root, out, ckpt, file_name="commits.parquet")
+    return stream_clean_commits(spark, table=out, checkpoint=ckpt, **_export(spark, root, "commits"))
 
 
 def stream_daily_commits_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream ``root``'s commit export into distinct commits per day."""
     out, ckpt = _fresh(spark, "stream-daily-commits")
-    return stream_daily_commits(spark, root, out, ckpt, file_name="commits.parquet")
+    return stream_daily_commits(spark, result=out, checkpoint=ckpt, **_export(spark, root, "commits"))
 
 
 def stream_most_active_repos_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream ``root``'s commit export into the running most-active ranking."""
     out, ckpt = _fresh(spark, "stream-most-active")
-    return stream_most_active_repos(spark, root, out, ckpt, file_name="commits.parquet")
+    return stream_most_active_repos(spark, result=out, checkpoint=ckpt, **_export(spark, root, "commits"))
 
 
 def stream_windowed_commits_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream ``root``'s commit export into watermarked hourly commit counts."""
     out, ckpt = _fresh(spark, "stream-windowed-commits")
-    return stream_windowed_commits(spark, root, out, ckpt, file_name="commits.parquet")
+    return stream_windowed_commits(spark, table=out, checkpoint=ckpt, **_export(spark, root, "commits"))
 
 
 def stream_languages_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream ``root``'s language export into an upserted cleaned table."""
     out, ckpt = _fresh(spark, "stream-languages")
-    return stream_languages_upsert(spark, root, out, ckpt, file_name="languages.parquet")
+    return stream_languages_upsert(spark, table=out, checkpoint=ckpt, **_export(spark, root, "languages"))
 
 
 def stream_build_tool_usage_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream ``root``'s file listing into running build-tool adoption counts."""
     out, ckpt = _fresh(spark, "stream-build-tools")
-    return stream_build_tool_usage(spark, root, out, ckpt, file_name="files.parquet")
+    return stream_build_tool_usage(spark, result=out, checkpoint=ckpt, **_export(spark, root, "files"))
 
 
 def compact_languages(spark: SparkSession, table: str, out: str) -> DataFrame:
@@ -266,9 +287,9 @@ def compact_languages(spark: SparkSession, table: str, out: str) -> DataFrame:
 
     The upsert table gains one partition per batch and is read by taking the
     latest batch per repository; compacting it into a fresh folder keeps
-    reads cheap.  The result is laid out as batch 0 and can take further
-    upserts once the stream is pointed at it with a new checkpoint.
+    reads cheap.  The result is laid out as batch -1, before any batch of a
+    stream, so it can take further upserts from a stream with a new checkpoint.
     """
-    current = upserted_languages(spark, table).withColumn("batch", F.lit(0).cast("long"))
+    current = upserted_languages(spark, table).withColumn("batch", F.lit(-1).cast("long"))
     current.write.mode("overwrite").partitionBy("batch").parquet(out)
     return upserted_languages(spark, out)

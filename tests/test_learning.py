@@ -24,8 +24,8 @@ def test_language_prediction_beats_majority(spark):
 def test_topics_cover_all_commits(spark):
     root = str(data_root() / "sf0.001")
     rows = jobs.commit_message_topics(spark, root).collect()
-    assert len(rows) == 8
-    assert all(len(r.terms) == 8 for r in rows)
+    assert sorted(r.topic for r in rows) == list(range(-1, 8))
+    assert all(len(r.terms) == (8 if r.topic >= 0 else 0) for r in rows)
     total = sum(r.commits for r in rows)
     commits = spark.read.parquet(f"{root}/commits.parquet").where("message is not null").select("commit").distinct().count()
     assert total == commits

@@ -103,24 +103,26 @@ def test_windowed_counts_finalise_after_watermark(spark, scratch_dir):
     rows = [
         ("a", base), ("b", base + 100), ("c", base + 3600 * 10),  # first file: two rows in hour 0, one in hour 10
         ("d", base + 50), ("e", base + 3600 * 30), ("c", base + 3600 * 10),  # second: late row, hour 30, a repeat
+        ("f", 4102444800),  # a date in 2100 must not carry the watermark away
     ]
 
-    def author(sec):
+    def committer(sec):
         # Made-up identity record for the test.
-        return '{"author":{"name":"n","email":"e","time_sec":%d,"date":{"seconds":%d}}}' % (sec, sec)
+        return '{"committer":{"name":"n","email":"e","time_sec":%d,"date":{"seconds":%d}}}' % (sec, sec)
 
     schema = ["commit", "tree", "parent", "author", "committer", "subject", "message", "repo_name"]
     folder = os.path.join(scratch_dir, "source")
     os.makedirs(folder)
     out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
-    for i, chunk in enumerate((rows[:3], rows[3:])):
-        frame = pd.DataFrame([(c, "t", "[]", author(s), None, "s", "m", "[r/x]") for c, s in chunk], columns=schema)
+    for i, chunk in enumerate(([rows[-1], *rows[:3]], rows[3:-1])):
+        frame = pd.DataFrame([(c, "t", "[]", None, committer(s), "s", "m", "[r/x]") for c, s in chunk], columns=schema)
         table = pa.Table.from_pandas(frame, schema=pa.schema([(c, pa.string()) for c in schema]), preserve_index=False)
         pq.write_table(table, os.path.join(folder, f"part-{i}.parquet"))
-        got = streams.stream_windowed_commits(spark, folder, out, ckpt, lateness="1 hour").collect()
+        got = streams.stream_windowed_commits(spark, folder, out, ckpt, lateness="1 hour", untrusted=f"{scratch_dir}/aside").collect()
     counts = sorted((int(r.window_start.replace(tzinfo=timezone.utc).timestamp() - base) // 3600, r.commits) for r in got)
     # Hour 0 was final once the watermark passed it; the late row "d" is dropped.
     assert counts == [(0, 2), (10, 1)]
+    assert [r.commit for r in spark.read.parquet(f"{scratch_dir}/aside").collect()] == ["f"]
 
 
 def test_compacted_language_table_keeps_rows(spark, scratch_dir):
@@ -129,5 +131,41 @@ def test_compacted_language_table_keeps_rows(spark, scratch_dir):
         release(folder, p)
     out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
     before = streams.stream_languages_upsert(spark, folder, out, ckpt, max_files_per_trigger=1).collect()
-    after = streams.compact_languages(spark, out, os.path.join(scratch_dir, "compact")).collect()
+    compact = os.path.join(scratch_dir, "compact")
+    after = streams.compact_languages(spark, out, compact).collect()
     assert sorted(map(repr, before)) == sorted(map(repr, after))
+    # A stream with a new checkpoint goes on from the compacted table.
+    more = os.path.join(scratch_dir, "more")
+    os.makedirs(more)
+    frame = pd.DataFrame([("new/repo", "{'language': [{'name': 'C', 'bytes': 1}]}")], columns=["repo_name", "language"])
+    frame.to_parquet(os.path.join(more, "part-0.parquet"))
+    found = streams.stream_languages_upsert(spark, more, compact, os.path.join(scratch_dir, "new-ckpt")).collect()
+    assert len(found) == len(before) + 1 and {r.repo_name for r in before} < {r.repo_name for r in found}
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch_dir):
+    odd = str(data_root() / "odd")
+    for name in ("commits", "files", "languages"):
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for job in (streams.stream_clean_commits_job, streams.stream_daily_commits_job, streams.stream_most_active_repos_job,
+                streams.stream_build_tool_usage_job, streams.stream_languages_upsert_job):
+        found, want = job(spark, scratch_dir), job(spark, odd)
+        if job is streams.stream_languages_upsert_job:  # which of a repeated repository's rows comes last depends on the files
+            found, want = found.select("repo_name"), want.select("repo_name")
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, want.collect())) != []
+
+
+def test_a_stop_between_batches_keeps_the_ranking(spark, scratch_dir):
+    folder, paths = split_export(scratch_dir, "commits", parts=2)
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    release(folder, paths[0])
+    streams.stream_most_active_repos(spark, folder, out, ckpt)
+    release(folder, paths[1])
+    want = streams.stream_most_active_repos(spark, folder, out, ckpt).collect()
+    last = max(int(n.split("=")[1]) for n in os.listdir(out) if n.startswith("batch="))
+    # As after a stop in the middle of the last batch: its ranking is half written and its commit record missing.
+    os.rename(f"{out}/batch={last}/_SUCCESS", f"{scratch_dir}/success")
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(f"{ckpt}/commits/{name}"):
+            os.rename(f"{ckpt}/commits/{name}", f"{scratch_dir}/{name}")
+    assert streams.stream_most_active_repos(spark, folder, out, ckpt).collect() == want
