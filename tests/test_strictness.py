@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from codecensus.functions.imports import LANGUAGE_SUFFIXES, suffix_for
 from codecensus.functions.languages import decode_language_record
 from codecensus.functions.text import integer_text_to_long
 from codecensus.operators import cleaning, learning
@@ -75,3 +76,9 @@ def test_a_table_without_its_columns_is_refused(spark, scratch_dir):
 def test_a_repository_with_missing_paths_only_has_an_empty_document(spark):
     files = spark.createDataFrame([("a/b", None), ("a/b", None), ("c/d", "x.py")], "repo_name string, path string")
     assert dict(learning.repo_documents(files).collect()) == {"a/b": [], "c/d": ["ext:py"]}
+
+
+def test_language_suffixes():
+    names = ["Python", "CoffeeScript", "Verilog", "Less", "Cuda", "Golo", "Dockerfile", "no such language"]
+    assert [suffix_for(n) for n in names] == [".py", ".coffee", ".v", ".less", ".cu", ".golo", "Dockerfile", ""]
+    assert len(LANGUAGE_SUFFIXES) > 350
