@@ -52,7 +52,7 @@ class Encoder:
 
             ranks = {bytes(letters[c] for c in token): i for token, i in plain.items()}
             fast = tiktoken.Encoding("file", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special)
-            self.ids = lambda text: fast.encode(text, allowed_special="all")
+            self.ids = lambda text: fast.encode_to_numpy(text, allowed_special="all")
         else:
             from tokenizers import Tokenizer
 
@@ -61,7 +61,7 @@ class Encoder:
 
     def encode(self, text: str | None, end: int) -> np.ndarray:
         """The ids of ``text`` (none if it is missing), then ``end``."""
-        return np.asarray([*(self.ids(text) if text else ()), end], dtype="<u4")
+        return np.append(np.asarray(self.ids(text) if text else (), dtype="<u4"), np.uint32(end))
 
 
 @lru_cache(maxsize=2)

@@ -39,18 +39,27 @@ def pack_ids(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, int, np.nda
     Each word takes as many ids as fit; no word crosses the end of a document.
     """
     ids, n = ids.astype(np.uint64), len(ids)
-    here, sizes = np.arange(n), np.diff(ends, prepend=0)
-    room = np.repeat(ends, sizes) - here
-    choice = np.full(n, ESCAPE)
+    sizes = np.diff(ends, prepend=0)
+    room = np.minimum(np.repeat(ends, sizes) - np.arange(n), COUNTS[0]).astype(np.uint8)
+    # Per id the first selector with enough bits, then the same for windows of 1, 2, 4, ... ids.
+    windows = [np.zeros(n, dtype=np.uint8)]
+    for width in WIDTHS[WIDTHS < int(ids.max(initial=0)).bit_length()]:
+        windows[0] += ids >> np.uint64(width) > 0
+    while 2 << len(windows) - 1 <= COUNTS[0]:
+        last, half = windows[-1], 1 << len(windows) - 1
+        windows.append(np.maximum(last[:-half], last[half:]) if len(last) > half else last[:0])
+    choice = np.full(n, ESCAPE, dtype=np.uint8)
     for selector in range(len(COUNTS) - 1, -1, -1):
-        wide = np.append(np.where(ids >> np.uint64(WIDTHS[selector]) > 0, here, n), n)
-        reach = np.minimum(np.minimum.accumulate(wide[::-1])[::-1][:n] - here, room)
-        choice[reach >= COUNTS[selector]] = selector
-    step = np.where(choice == ESCAPE, 1, COUNTS[np.minimum(choice, 13)])
-    following, starts, at = (here + step).tolist(), [], 0
+        count = int(COUNTS[selector])
+        window = windows[count.bit_length() - 1]
+        begins = max(0, n - count + 1)
+        need = np.maximum(window[:begins], window[len(window) - begins :])
+        choice[:begins][(need <= selector) & (room[:begins] >= count)] = selector
+    steps = np.append(COUNTS, [1, 1]).astype(np.uint8)[choice].tobytes()
+    starts, at = [], 0
     while at < n:
         starts.append(at)
-        at = following[at]
+        at += steps[at]
     starts = np.array(starts, dtype=np.int64)
     chosen = choice[starts]
     words = chosen.astype(np.uint64) << np.uint64(60)
