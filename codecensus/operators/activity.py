@@ -8,6 +8,8 @@ counts of ids.  Authors are e-mail addresses trimmed and lower-cased.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -227,11 +229,16 @@ def commit_date_anomalies(commits: DataFrame, as_of: int = DEFAULT_AS_OF) -> Dat
 
 
 def approx_distinct_authors_per_repo(commits: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct authors per repository (HyperLogLog++, partial per task)."""
+    """Estimated distinct authors per repository, with relative standard error ``rsd``.
+
+    The sketches start as short lists, so the many repositories with few
+    authors take little memory and are counted exactly.
+    """
+    registers = math.ceil(2 * math.log2(1.04 / rsd))
     rows = commits.select(F.explode(repo_list("repo_name")).alias("repo_name"), author().alias("author")).where(
         F.col("author").isNotNull()
     )
-    return rows.groupBy("repo_name").agg(F.approx_count_distinct("author", rsd).alias("authors"))
+    return rows.groupBy("repo_name").agg(F.hll_sketch_estimate(F.hll_sketch_agg("author", registers)).alias("authors"))
 
 
 def language_trend_by_year(commits: DataFrame, langs: DataFrame) -> DataFrame:
