@@ -222,6 +222,14 @@ def report_plan(
     ]
 
 
+def _input_state(spark: SparkSession, raw_root: str, fmt: str) -> str:
+    """A short text that changes when a file of the exports is added, removed or rewritten."""
+    paths = [table_path(raw_root, name, fmt) for name in TABLES]
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    state = listed.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{state[0]} files, {state[1]}"
+
+
 def run_all_reports(
     spark: SparkSession,
     raw_root: str,
@@ -233,7 +241,8 @@ def run_all_reports(
 ) -> DataFrame:
     """Clean the exports, then write every report under ``<out_root>/results/<name>``.
 
-    Each output counts as done once committed; a rerun after a stop skips
+    Each output counts as done once committed for the same input files and
+    ``as_of``, which ``<out_root>/made_from/<name>`` records; a rerun skips
     finished outputs and redoes the rest, replacing only those.  Reports read
     the cleaned Parquet tables, so nested text is decoded once for all of
     them.  Returns ``(report, rows)`` for the eleven results.
@@ -241,10 +250,22 @@ def run_all_reports(
     out_root = out_root.rstrip("/")
     clean_langs = f"{out_root}/clean/languages"
     clean_commits = f"{out_root}/clean/commits"
-    if not is_complete(spark, clean_langs):
-        write_clean_languages(spark, raw_root, clean_langs, fmt)
-    if not is_complete(spark, clean_commits):
-        write_clean_commits(spark, raw_root, clean_commits, fmt=fmt)
+    state = _input_state(spark, raw_root, fmt)
+
+    def note(record: str, made_from: str) -> None:
+        spark.createDataFrame([(made_from,)], "value string").coalesce(1).write.mode("overwrite").text(record)
+
+    def make(name: str, path: str, made_from: str, write: Callable[[], object]) -> None:
+        record = f"{out_root}/made_from/{name}"
+        if is_complete(spark, record):
+            if is_complete(spark, path) and spark.read.text(record).first()[0] == made_from:
+                return
+            note(record, "unfinished")
+        write()
+        note(record, made_from)
+
+    make("languages", clean_langs, state, lambda: write_clean_languages(spark, raw_root, clean_langs, fmt))
+    make("commits", clean_commits, state, lambda: write_clean_commits(spark, raw_root, clean_commits, fmt=fmt))
     checkpoint_root(spark)
     langs = spark.read.schema(schemas.CLEAN_LANGUAGES).parquet(clean_langs)
     commits = spark.read.schema(schemas.CLEAN_COMMITS).parquet(clean_commits)
@@ -262,8 +283,7 @@ def run_all_reports(
     summary = []
     for name, build in plan:
         path = f"{results}/{name}"
-        if not is_complete(spark, path):
-            write_result(build(), results, name)
+        make(name, path, f"{state}, as of {as_of}", lambda: write_result(build(), results, name))
         count = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(path).count()
         summary.append((name, count))
     return _summary(spark, summary, "report string, rows bigint")

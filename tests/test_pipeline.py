@@ -65,6 +65,26 @@ def test_result_csv_renders_python_lists(spark, scratch_dir):
     assert "\"[\"\"Cap'n Proto\"\", 'C']\"" in text
 
 
+def test_reports_are_redone_for_another_date_or_changed_exports(spark, scratch_dir):
+    source, out = os.path.join(scratch_dir, "exports"), os.path.join(scratch_dir, "out")
+    for name in pipeline.TABLES:
+        spark.read.parquet(str(data_root() / "odd" / f"{name}.parquet")).write.parquet(f"{source}/{name}.parquet")
+
+    def ranking(report):
+        return [tuple(r) for r in spark.read.option("header", True).csv(f"{out}/results/{report}").collect()]
+
+    pipeline.run_all_reports(spark, source, out)
+    recent, licenses = ranking("most_active_repos"), ranking("top_5_licenses")
+    pipeline.run_all_reports(spark, source, out, as_of=1_400_000_000)
+    assert ranking("most_active_repos") != recent
+    spark.createDataFrame([(f"new/r{i}", "zlib") for i in range(5000)], "repo_name string, license string").write.mode("append").parquet(
+        f"{source}/licenses.parquet"
+    )
+    pipeline.run_all_reports(spark, source, out)
+    assert ranking("most_active_repos") == recent
+    assert ranking("top_5_licenses")[0] == ("zlib", "5000") and ranking("top_5_licenses") != licenses
+
+
 def test_run_all_reports_resumes(spark, scratch_dir):
     root = copy_tables(os.path.join(scratch_dir))
     out = os.path.join(scratch_dir, "reports")
