@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
+from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codecensus.llm.tables import spread_join, stored, text_columns
+from codecensus.llm.tables import slices, spread_join, stored, text_columns
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -25,6 +28,13 @@ WORD = re.compile(r"[^\W\d_]+")
 DIGITS = re.compile(r"[0-9]\S*")
 #: Digits and length of a string that may be an identifier.
 LEAST_DIGITS, LENGTHS = 4, (5, 40)
+#: Years, dates, times and amounts, which identify nobody.
+ORDINARY = re.compile(
+    r"(?:19|20)[0-9]{2}|(?:19|20)[0-9]{2}([-/.])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([-/.])[0-3]?[0-9]\2(?:19|20)[0-9]{2}"
+    r"|[0-2]?[0-9](?::[0-5][0-9]){1,2}|[0-9]{1,3}(?:,[0-9]{3})+(?:\.[0-9]{1,2})?|[0-9]+\.[0-9]{1,2}"
+)
+#: Buckets of contexts whose places are counted; contexts that share one are told apart later.
+BUCKETS = 1 << 22
 
 
 def emails(text: str) -> list[tuple[int, int]]:
@@ -68,13 +78,14 @@ def context(text: str, start: int) -> str | None:
 
 
 def candidates(text: str, known: list[tuple[int, int]]) -> list[dict]:
-    """Strings that are or may be identifiers, with the words before them.
+    """Strings that are or may be identifiers and numbers that are none, with the words before them.
 
-    ``known`` spans are seeds.  Others hold some digits, stand between white
-    space and touch no seed.
+    ``known`` spans score 1.  Others hold digits, stand between white space and
+    touch no known span: few digits by themselves, years, dates, times and
+    amounts score 0, and what may be an identifier has no score.
     """
     known = sorted(known)
-    found = [(start, end, True) for start, end in known]
+    found = [(start, end, 1.0) for start, end in known]
     last, k = 0, 0
     for m in DIGITS.finditer(text):
         start = 1 + max(text.rfind(c, last, m.start()) for c in " \n\t\r")
@@ -86,28 +97,79 @@ def candidates(text: str, known: list[tuple[int, int]]) -> list[dict]:
             start += 1
         while k < len(known) and known[k][1] <= start:
             k += 1
-        free = k == len(known) or known[k][0] >= end
-        if free and LENGTHS[0] <= end - start <= LENGTHS[1] and sum("0" <= c <= "9" for c in text[start:end]) >= LEAST_DIGITS:
-            found.append((start, end, False))
-    rows = [(context(text, start), start, end, seed) for start, end, seed in found]
-    return [{"pattern": p, "value": text[a:b], "start": a, "end": b, "seed": s} for p, a, b, s in rows if p]
-
-
-def trusted_patterns(links: DataFrame, sure: float = 0.9, rounds: int = 3) -> DataFrame:
-    """Contexts that nearly always announce an identifier: column ``pattern``.
-
-    ``links`` holds distinct ``(pattern, value, seed)``.  A pattern scores the
-    mean of its values, held down by two imaginary failures; a value that is
-    no seed scores as its best pattern once that is ``sure``.  Repeating this
-    lets values found by one pattern support another.
+        if k < len(known) and known[k][0] < end:
+            continue
+        digits = sum("0" <= c <= "9" for c in text[start:end])
+        # Digits in groups may be one identifier, so a short group says nothing.
+        grouped = text[max(0, start - 2) : max(0, start - 1)].isdigit() or text[end + 1 : end + 2].isdigit()
+        if ORDINARY.fullmatch(text, start, end) or digits < LEAST_DIGITS:
+            if not grouped:
+                found.append((start, end, 0.0))
+        elif LENGTHS[0] <= end - start <= LENGTHS[1]:
+            found.append((start, end, None))
+    rows = [(context(text, start), start, end, score) for start, end, score in found]
+    return [{"pattern": p, "value": text[a:b], "start": a, "end": b, "score": s} for p, a, b, s in rows if p]
+
+
+def context_places(docs: DataFrame, patterns: DataFrame, text: str = "text") -> DataFrame:
+    """How often the words of each pattern follow each other in all texts: ``pattern, places``."""
+    bucket = F.crc32(F.col("pattern").cast("binary")) % BUCKETS
+    wanted = np.zeros(BUCKETS, dtype=bool)
+    wanted[patterns.select(bucket.alias("bucket")).distinct().toArrow()["bucket"].to_numpy()] = True
+    shared = docs.sparkSession.sparkContext.broadcast(wanted)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                pairs = Counter()
+                for one in part.column("text").to_pylist():
+                    words = WORD.findall((one or "").lower())
+                    pairs.update(zip(words, words[1:]))
+                named = ((f"{a} {b}", n) for (a, b), n in pairs.items())
+                rows = [(p, n) for p, n in named if shared.value[zlib.crc32(p.encode()) % BUCKETS]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([p for p, _ in rows], pa.string()), pa.array([n for _, n in rows], pa.int64())], ["pattern", "n"]
+                )
+
+    counts = docs.select(F.col(text).alias("text")).mapInArrow(count, "pattern string, n long")
+    return counts.groupBy("pattern").agg(F.sum("n").alias("places")).join(patterns, "pattern", "left_semi")
+
+
+def trusted_patterns(
+    links: DataFrame, docs: DataFrame, sure: float = 0.9, rounds: int = 3, least: int = 3, often: float = 0.05, text: str = "text"
+) -> DataFrame:
+    """Contexts that announce identifiers: column ``pattern``.
+
+    ``links`` holds distinct ``(pattern, value)`` with the ``score`` of the
+    value and its number ``n`` of places.  A context is trusted if it precedes
+    ``least`` known identifiers, if they are a share ``sure`` of its scored
+    values, and if it precedes one in a share ``often`` of its places in
+    ``docs``, which common words do not.  Values without a score count neither
+    for nor against a context.  Those of a trusted one then score as it does,
+    so that values found by one context support another.
     """
-    scored = links.withColumn("score", F.col("seed").cast("double"))
+    open_value = F.col("score").isNull()
+    # Other contexts can't be trusted or have nothing to find.
+    useful = links.groupBy("pattern").agg(F.count_if(open_value).alias("open"), F.count_if(open_value | (F.col("score") > 0)).alias("values"))
+    useful = stored(useful.where((F.col("open") > 0) & (F.col("values") >= least)).select("pattern"), "useful_contexts")
+    places = stored(context_places(docs, useful, text), "context_places")
+    links = stored(spread_join(links, useful, "pattern", "inner"), "useful_links")
+
+    def trusted(scored: DataFrame) -> DataFrame:
+        known = F.col("score") > 0
+        sums = scored.groupBy("pattern").agg(
+            F.avg("score").alias("trust"), F.count_if(known).alias("known"),
+            F.sum(F.when(known, F.col("n"))).alias("announced"), F.sum(F.when(open_value, F.col("n")).otherwise(0)).alias("open"),
+        )
+        enough = (F.col("trust") >= sure) & (F.col("known") >= least)
+        return sums.join(places, "pattern").where(enough & (F.col("announced") >= often * (F.col("places") - F.col("open")))).select("pattern", "trust")
+
+    scored = links
     for _ in range(rounds):
-        patterns = scored.groupBy("pattern").agg((F.sum("score") / (F.count("*") + 2)).alias("trust"))
-        values = spread_join(links, patterns, "pattern").groupBy("value").agg(F.max("trust").alias("best"))
-        score = F.when(F.col("seed"), 1.0).when(F.col("best") >= sure, F.col("best")).otherwise(0.0)
-        scored = stored(spread_join(links, values, "value").select("pattern", "value", "seed", score.alias("score")), "scores")
-    return scored.groupBy("pattern").agg((F.sum("score") / (F.count("*") + 2)).alias("trust")).where(F.col("trust") >= sure).select("pattern")
+        values = spread_join(links.where(open_value), trusted(scored), "pattern", "inner").groupBy("value").agg(F.max("trust").alias("best"))
+        scored = spread_join(links, values, "value").select("pattern", "value", "n", F.coalesce("score", "best").alias("score"))
+        scored = stored(scored, "scores")
+    return trusted(scored).select("pattern")
 
 
 def personal_spans(docs: DataFrame, sure: float = 0.9, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -116,11 +178,11 @@ def personal_spans(docs: DataFrame, sure: float = 0.9, doc_id: str = "doc_id", t
     Columns: ``doc_id``, the numbers ``n_email, n_ip, n_card, n_phone`` of
     pattern matches, ``base_sha256`` over their spans, and ``spans``, all spans
     as ``kind:start:end`` by kind and start, joined by commas.  Kind ``other``
-    marks identifiers that no pattern knows but that follow words which nearly
-    always announce one in the whole corpus.  Missing and empty texts have no
+    marks identifiers that no pattern knows but that follow words which
+    announce known ones in the whole corpus.  Missing and empty texts have no
     spans.
     """
-    one = pa.struct([("pattern", pa.string()), ("value", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("seed", pa.bool_())])
+    one = pa.struct([("pattern", pa.string()), ("value", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
 
     def make(texts: list) -> dict[str, object]:
         counts = {f"n_{kind}": np.zeros(len(texts), dtype=np.int64) for kind in KINDS}
@@ -137,12 +199,12 @@ def personal_spans(docs: DataFrame, sure: float = 0.9, doc_id: str = "doc_id", t
     columns = ", ".join(f"n_{kind} long" for kind in KINDS) + ", base_sha256 string, spans string"
     found = text_columns(
         docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), ["doc_id"], "text", make,
-        columns + ", maybe array<struct<pattern string, value string, start long, end long, seed boolean>>",
+        columns + ", maybe array<struct<pattern string, value string, start long, end long, score double>>",
     )
     found = stored(found.withColumn("row", F.monotonically_increasing_id()), "personal_data")
     maybe = found.select("row", F.explode("maybe").alias("one")).select("row", "one.*")
-    links = stored(maybe.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "contexts")
-    new = spread_join(maybe.where("not seed"), trusted_patterns(links, sure), "pattern", "inner").groupBy("row").agg(
+    links = stored(maybe.groupBy("pattern", "value").agg(F.max("score").alias("score"), F.count("*").alias("n")), "contexts")
+    new = spread_join(maybe.where("score is null"), trusted_patterns(links, docs, sure, text=text), "pattern", "inner").groupBy("row").agg(
         F.array_sort(F.collect_list(F.struct("start", "end"))).alias("new")
     )
     more = F.transform("new", lambda s: F.concat_ws(":", F.lit("other"), s["start"], s["end"]))
