@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import pkgutil
 import re
 
 import numpy as np
@@ -32,13 +33,25 @@ WORDS = (
     "the and for you are not with this that have from they will one all would there their what out about who get "
     "which when make can like time just him know take people into year good some could them see other than then"
 ).split()
+#: Words common where code names a value instead of holding it.
+WORDS += (
+    "env get url app api process request response header headers config settings session client options params args "
+    "self environ string object function return require required invalid missing undefined identifier localhost "
+    "username database access refresh bearer basic encode decode credentials properties context private public"
+).split()
+#: Further words of English texts, most common first.
+WORDS += pkgutil.get_data(__name__, "words.txt").decode().split()
+#: Signs that join words.
+JOINTS = frozenset("_-./:()[]{}$<>'")
 #: Keys side by side, and letters and digits in order.
 ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?")
 #: Letters that digits and signs commonly stand for.
 STANDS_FOR = str.maketrans("4@301!5$7", "aaeoiisst")
-RANK = {word: rank for rank, word in enumerate(WORDS, 1)}
+RANK = {word: rank for rank, word in enumerate(dict.fromkeys(WORDS), 1)}
 LONGEST = max(map(len, WORDS))
+#: Characters to try for each kind that a value holds.
+ALPHABETS = ((re.compile("[a-z]"), 26), (re.compile("[A-Z]"), 26), (re.compile("[0-9]"), 10), (re.compile("[^A-Za-z0-9]"), 33))
 STEPS = {(a, b) for row in ROWS for line in (row, row[::-1]) for a, b in zip(line, line[1:])}
 
 
@@ -47,16 +60,18 @@ def guess_cost(value: str) -> float:
 
     The value is cut into known words, dates, repeats, keyboard walks and
     characters tried one by one so that the total is least.  A known piece
-    costs its place among pieces of its kind; an unknown character costs ten
-    guesses.
+    costs its place among pieces of its kind; an unknown character costs as many
+    guesses as there are characters of the kinds that the value holds, and a sign
+    that joins words ten.
     """
     low, best = value.lower(), [0.0]
     plain = low.translate(STANDS_FOR)
     dates = {m.end(): m.start() for m in DATE.finditer(low)}
     walk, repeats = 1, [0] * 5
+    unknown = math.log10(max(10, sum(size for kind, size in ALPHABETS if kind.search(value))))
     for end in range(1, len(low) + 1):
         at = end - 1
-        cost = best[at] + 1
+        cost = best[at] + (1 if low[at] in JOINTS else unknown)
         for size in range(3, min(LONGEST, end) + 1):
             start = end - size
             rank = RANK.get(low[start:end]) or 2 * RANK.get(plain[start:end], 0)
@@ -72,12 +87,12 @@ def guess_cost(value: str) -> float:
             repeats[unit] = repeats[unit] + 1 if at >= unit and low[at] == low[at - unit] else 0
             size = repeats[unit] + unit
             if size >= max(3, 2 * unit):
-                cost = min(cost, best[end - size] + unit + math.log10(size / unit))
+                cost = min(cost, best[end - size] + unit * unknown + math.log10(size / unit))
         best.append(cost)
     return best[-1]
 
 
-def find_secrets(text: str, hard: float = 10.0) -> tuple[dict[str, list], list]:
+def find_secrets(text: str, hard: float = 9.0) -> tuple[dict[str, list], list]:
     """Spans by kind of pattern, and those of further values that are hard to guess."""
     base = {}
     for kind, (pattern, group, least) in PATTERNS.items():
@@ -87,13 +102,12 @@ def find_secrets(text: str, hard: float = 10.0) -> tuple[dict[str, list], list]:
     for m in CONTEXT.finditer(text):
         start, end = m.span(m.lastindex)
         value = m[m.lastindex]
-        kinds = sum(bool(re.search(c, value)) for c in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
-        if len(value) >= 8 and kinds >= 2 and guess_cost(value) >= hard and not any(a < end and start < b for a, b in taken):
+        if len(value) >= 8 and guess_cost(value) >= hard and not any(a < end and start < b for a, b in taken):
             more.append((start, end))
     return base, more
 
 
-def secret_spans(docs: DataFrame, hard: float = 10.0, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def secret_spans(docs: DataFrame, hard: float = 9.0, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Find credentials in every text, one row per row of ``docs``.
 
     Columns: ``doc_id``, the numbers ``n_assign``, ``n_access`` and ``n_hex`` of
