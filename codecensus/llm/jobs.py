@@ -40,7 +40,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
     """Documents whose SimHash fingerprints over three words differ in two bits at most."""
-    return simhash.near_duplicates(read(spark, root, "documents"), shingle=3, bits=2).drop("document")
+    return simhash.near_duplicates(read(spark, root, "documents"), shingle=3, bits=2).drop("document", "keep_document")
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codecensus.llm.tables import content_key, spread_join, stored, text_columns
+from codecensus.llm.tables import content_key, spread_join, stored, take_documents, text_columns
 from codecensus.operators.components import connected_components
 
 #: Fingerprints of a bucket that are compared with each other; larger buckets
@@ -101,8 +101,9 @@ def near_duplicates(
     """Group documents whose SimHash fingerprints differ in at most ``bits`` bits (an even number).
 
     Returns one row per row of ``docs``: ``doc_id``, ``fingerprint`` as 16 hex
-    digits, ``component_id``, the smallest id reachable over such links, and
-    ``document``, a hash of id and text.
+    digits, ``component_id``, the smallest id reachable over such links,
+    ``document``, a hash of id and text, and ``keep_document``, that of the row
+    that stays: the one with the smallest id, then the smallest hash.
     Missing and empty texts share fingerprint zero.  A row without an id
     belongs to its group but never names it.
 
@@ -116,27 +117,24 @@ def near_duplicates(
 
     texts = docs.select(F.col(doc_id).alias("doc_id"), content_key(doc_id, text).alias("document"), F.col(text).alias("text"))
     rows = stored(text_columns(texts, ["doc_id", "document"], "text", make, "fingerprint long"), "fingerprints")
-    prints = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct_fingerprints")
+    prints = stored(rows.groupBy("fingerprint").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "document")).alias("first")), "distinct_fingerprints")
     groups = connected_components(_links(prints.select("fingerprint"), bits))
     named = prints.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
     )
     named = stored(named, "groups")
-    least = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = spread_join(named, least, "component").select("fingerprint", "component_id")
+    least = named.groupBy("component").agg(F.min("first").alias("least"))
+    named = spread_join(named, least, "component").select(
+        "fingerprint", F.col("least.doc_id").alias("component_id"), F.col("least.document").alias("keep_document")
+    )
     return spread_join(rows, named, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "document"
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "document", "keep_document"
     )
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle: int = 3, bits: int = 2, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs`` that name their group, with all their columns.
-
-    A group without any id keeps its rows, and so do rows that repeat both the
-    id and the text of the row that stays.
-    """
-    groups = near_duplicates(docs, shingle, bits, doc_id, text)
-    dropped = groups.where("component_id is not null and not doc_id <=> component_id").select("document")
-    return docs.join(dropped, content_key(doc_id, text) == dropped["document"], "left_anti")
+    """The rows of ``docs`` that stay, one for each group, with all their columns."""
+    kept = near_duplicates(docs, shingle, bits, doc_id, text).where("document = keep_document").groupBy("document")
+    return take_documents(docs, kept.agg(F.count("*").alias("times"), F.lit(1).alias("copies")), doc_id, text)

@@ -63,6 +63,15 @@ def test_one_text_of_each_near_group_stays(spark):
     assert {r.doc_id for r in found.collect()} == {i for i, (_, component) in groups.items() if i == component}
 
 
+def test_near_texts_without_ids_or_with_one_id_leave_one(spark):
+    base = documents(1, 1)[0]
+    words = [" ".join(f"{kind}{i}" for i in range(300)) for kind in "abc"]
+    ids = [(None, None), (7, 7), (None, 9)]
+    rows = [base | {"doc_id": i, "text": text + end} for text, pair in zip(words, ids) for i, end in zip(pair, ("", " "))]
+    kept = simhash.drop_near_duplicates(table(spark, rows)).collect()
+    assert sorted((r.text[0], r.doc_id) for r in kept if r.doc_id) == [("b", 7), ("c", 9)] and len(kept) == 3
+
+
 def vector_rows():
     """Clusters round random centres, exact copies, and vectors that link with nothing."""
     draw = np.random.default_rng(6)
