@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections import defaultdict
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from codecensus.llm.tables import slices, text_columns
+from codecensus.llm.tables import stored, text_columns
 
 #: Hash buckets of words and word beginnings, and numbers per embedding.
 BUCKETS, SIZE = 1 << 16, 8
@@ -21,6 +20,8 @@ SPANS, FILTERS = (1, 2, 3), 8
 BEGINNINGS = (4, 5, 6)
 #: Words that are scored at once; longer texts are scored in overlapping parts.
 PART = 1 << 15
+#: Steps of the score at which a threshold may lie.
+STEPS = 1 << 10
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -127,22 +128,28 @@ def _logistic(value):
     return 1 / (1 + np.exp(-np.clip(value, -30, 30)))
 
 
-def thresholds(scores: np.ndarray, toxic: np.ndarray, langs: list, least: int = 20) -> dict[str | None, float]:
+def thresholds(counts: list[Row], least: int = 20) -> dict[str, float]:
     """For each language, the score from which a text counts as toxic with the fewest errors.
 
-    A language with fewer than ``least`` texts of either class keeps 0.5, and
-    among equally good thresholds the one nearest 0.5 is taken.
+    ``counts`` holds, by ``lang``, ``toxic`` and ``step`` of the score, the
+    number ``seen`` of texts that were not trained on, and ``trained`` of those
+    that were.  Seen texts stand for all of their class, so errors weigh as
+    they are in the corpus.  A language with fewer than ``least`` seen texts of
+    either class keeps 0.5, and among equally good thresholds the one nearest
+    0.5 is taken.
     """
-    found, langs = {}, np.array([x or "" for x in langs], dtype=object)
-    for lang in set(langs):
-        own = langs == lang
-        values, labels = scores[own], toxic[own]
-        if min(labels.sum(), (1 - labels).sum()) < least:
+    seen, every = defaultdict(lambda: np.zeros((2, STEPS))), defaultdict(lambda: np.zeros(2))
+    for row in counts:
+        seen[row.lang][row.toxic, row.step] += row.seen
+        every[row.lang][row.toxic] += row.seen + row.trained
+    found, limits = {}, np.arange(STEPS + 1) / STEPS
+    for lang, own in seen.items():
+        sums = own.sum(axis=1)
+        if sums.min() < least:
             continue
-        steps = np.unique(np.append(values, 0.5))
-        steps = np.append((steps[1:] + steps[:-1]) / 2, 0.5)
-        errors = [np.mean((values >= s) != labels) for s in steps]
-        found[lang] = float(min(zip(errors, np.abs(steps - 0.5), steps))[2])
+        below = np.concatenate([np.zeros((2, 1)), np.cumsum(own, axis=1)], axis=1) * (every[lang] / sums)[:, None]
+        errors = np.round(below[1] + every[lang][0] - below[0], 6)
+        found[lang] = float(min(zip(errors, np.abs(limits - 0.5), limits))[2])
     return found
 
 
@@ -151,37 +158,63 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def train(
-    docs: DataFrame, labels: DataFrame, most: int = 3000, characters: int = 12_000,
-    doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
-) -> tuple[Classifier, dict[str | None, float]]:
-    """Fit the classifier and the thresholds of languages on labelled documents.
+def marked(labels: DataFrame, most: int = 3000) -> DataFrame:
+    """Labelled documents outside the held-out fifth: ``doc_id, toxic, chosen``.
 
-    Only documents outside the held-out fifth are used, about ``most`` of each
-    class at most and only those of up to ``characters``, so that the sample
-    fits in one process whatever the corpus.  The sample is chosen by a hash of
-    the id.  Every fifth text of it sets the thresholds, the others train.
+    About ``most`` of each class at most are drawn by a hash of the id, and
+    four fifths of those are ``chosen`` for training.
     """
     marks = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    marks = marks.where(~held_out())
-    known = {r.toxic: r["count"] for r in marks.groupBy("toxic").count().collect()}
+    marks = stored(marks.where(~held_out()), "toxic_marks")
     share = F.lit(0.0)
-    for mark, count in known.items():
-        share = F.when(F.col("toxic") == mark, most / count).otherwise(share)
-    chosen = marks.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30)) / (1 << 30) < share)
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    # The chosen ids are about 2 * most rows, so they go to every task and no text is shuffled.
-    rows = rows.where(F.char_length("text").between(1, characters)).join(F.broadcast(chosen), "doc_id")
-    rows = rows.groupBy("doc_id", "toxic").agg(F.min(F.struct("text", "lang")).alias("document")).select("doc_id", "toxic", "document.*")
+    for row in marks.groupBy("toxic").count().collect():
+        share = F.when(F.col("toxic") == row.toxic, most / row["count"]).otherwise(share)
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30)) / (1 << 30) < share
+    kept = F.crc32(F.concat(F.lit("check "), F.col("doc_id").cast("string")).cast("binary")) % 5 == 0
+    return marks.select("doc_id", "toxic", (drawn & ~kept).alias("chosen"))
+
+
+def short(text: str = "text", characters: int = 12_000) -> Column:
+    """Whether a text may be trained on: not empty, and of up to ``characters``."""
+    return F.coalesce(F.char_length(text).between(1, characters), F.lit(False))
+
+
+def train(docs: DataFrame, marks: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Classifier:
+    """Fit the classifier on the short ones of the documents that ``marks`` has chosen.
+
+    They fit in one process whatever the corpus.
+    """
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where(short())
+    # The chosen ids are few whatever the corpus, so they go to every task and no text is shuffled.
+    rows = rows.join(F.broadcast(marks.where("chosen")), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     sample = sorted(rows.collect(), key=lambda r: (r.toxic, zlib.crc32(f"{r.doc_id}".encode()), r.doc_id))
     model = Classifier()
-    if len({r.toxic for r in sample}) < 2:
-        return model, {}
-    toxic = np.array([r.toxic for r in sample])
-    check = np.array([zlib.crc32(f"check {r.doc_id}".encode()) % 5 == 0 for r in sample])
-    model.fit([r.text for r, c in zip(sample, check) if not c], toxic[~check])
-    checked = [r for r, c in zip(sample, check) if c]
-    return model, thresholds(model.score([r.text for r in checked]), toxic[check], [r.lang for r in checked])
+    if len({r.toxic for r in sample}) == 2:
+        model.fit([r.text for r in sample], np.array([r.toxic for r in sample]))
+    return model
+
+
+def language_limits(scored: DataFrame, marks: DataFrame) -> dict[str, float]:
+    """The thresholds of languages, from all labelled documents that were not trained on.
+
+    ``scored`` has ``doc_id, lang, score`` and ``short``, whether a text was
+    short enough for training.
+    """
+    trained = F.col("chosen") & F.col("short")
+    counts = scored.select("doc_id", "lang", "score", "short").join(marks, "doc_id").groupBy(
+        F.coalesce("lang", F.lit("")).alias("lang"), "toxic", F.least(F.floor(F.col("score") * STEPS), F.lit(STEPS - 1)).cast("int").alias("step")
+    )
+    return thresholds(counts.agg(F.count_if(~trained).alias("seen"), F.count_if(trained).alias("trained")).collect())
+
+
+def _scored(docs: DataFrame, labels: DataFrame, keep: list[str], doc_id: str, text: str, lang: str) -> tuple[DataFrame, dict[str, float]]:
+    """The ``keep`` columns of all rows with ``_score``, and the thresholds of languages."""
+    marks = marked(labels)
+    shared = docs.sparkSession.sparkContext.broadcast(train(docs, marks, doc_id, text))
+    rows = docs.withColumn("_short", short(text))
+    scored = stored(text_columns(rows, [*keep, "_short"], text, lambda texts: {"_score": shared.value.score(texts)}, "_score double"), "toxicity")
+    seen = scored.select(F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"), F.col("_score").alias("score"), F.col("_short").alias("short"))
+    return scored, language_limits(seen, marks)
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
@@ -193,17 +226,14 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     without words.  Without labels of both classes every text scores the same,
     below one half.
     """
-    model, limits = train(docs, labels, doc_id=doc_id, text=text, lang=lang)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"), F.col(text).alias("text"))
-    scored = text_columns(rows, ["doc_id", "lang"], "text", lambda texts: {"score": shared.value.score(texts)}, "score double")
+    scored, limits = _scored(docs, labels, [doc_id, lang], doc_id, text, lang)
     return scored.select(
-        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
-        (F.col("score") >= _limit(limits)).alias("rejected"),
+        F.col(doc_id).alias("doc_id"), held_out(doc_id).alias("held_out"), F.col("_score").alias("score"),
+        (F.col("_score") >= 0.5).cast("int").alias("predicted"), (F.col("_score") >= _limit(limits, lang)).alias("rejected"),
     )
 
 
-def _limit(limits: dict[str | None, float], lang: str = "lang") -> Column:
+def _limit(limits: dict[str, float], lang: str = "lang") -> Column:
     """The threshold of a row's language."""
     limit = F.lit(0.5)
     for name, value in limits.items():
@@ -211,16 +241,7 @@ def _limit(limits: dict[str | None, float], lang: str = "lang") -> Column:
     return limit
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+def drop_toxic(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """The rows of ``docs`` below their language's threshold, with all their columns."""
-    model, limits = train(docs, labels, text=text, lang=lang)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    at, spoken = docs.columns.index(text), docs.columns.index(lang)
-
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, text):
-                limit = np.array([limits.get(x or "", 0.5) for x in part.column(spoken).to_pylist()])
-                yield part.filter(pa.array(shared.value.score(part.column(at).to_pylist()) < limit))
-
-    return docs.mapInArrow(clean, docs.schema)
+    scored, limits = _scored(docs, labels, docs.columns, doc_id, text, lang)
+    return scored.where(F.col("_score") < _limit(limits, lang)).select(docs.columns)
