@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from codecensus.llm import copies, mixing, packing, personal_data, secret_scan, simhash, token_counts, token_files, toxicity, vectors
+from codecensus.llm import (
+    copies, decontamination, mixing, packing, personal_data, secret_scan, simhash, token_counts, token_files, toxicity, vector_codes, vectors,
+)
 from codecensus.llm.encoding import token_file
 from codecensus.session import work_dir
 
@@ -69,3 +72,15 @@ def personal_details(spark: SparkSession, root: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity scores of all documents, learnt from the labelled ones."""
     return toxicity.toxicity_scores(read(spark, root, "documents"), read(spark, root, "labels"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that share ten or more consecutive words with a benchmark item."""
+    found = decontamination.benchmark_passages(read(spark, root, "documents"), read(spark, root, "benchmark"), window=10)
+    digest = F.sha2(F.array_join("items", ","), 256)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), digest.alias("items_sha256"), "contaminated")
+
+
+def coded_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings as eight codes of 16 entries each, with the error of every code."""
+    return vector_codes.encode_vectors(read(spark, root, "embeddings"), parts=8, entries=16, rounds=6)
