@@ -18,8 +18,9 @@ from codecensus.functions.text import strip_whitespace
 from codecensus.operators import activity, cleaning, dependencies, files, languages, licenses
 from codecensus.operators.graph import commit_repos
 from codecensus.session import checkpoint_root, path_exists, work_dir
+from codecensus.sources.csv_records import read_csv
 from codecensus.sources.results import read_result, write_result, write_table
-from codecensus.sources.tables import CSV_OPTIONS, read_table, table_path
+from codecensus.sources.tables import read_table, table_path
 
 TABLES = ("languages", "licenses", "files", "contents", "commits")
 
@@ -119,6 +120,17 @@ def ingest_exports_job(spark: SparkSession, root: str) -> DataFrame:
     return ingest_exports(spark, root, work_dir(spark, "ingest"))
 
 
+def import_csv_exports(spark: SparkSession, csv_root: str, out_root: str) -> None:
+    """Store the five CSV exports ``<csv_root>/<table>.csv`` as ``<out_root>/<table>.parquet``.
+
+    Tables keep all rows and their declared column names and types; columns
+    are found by name in any order.  Text is stored as it is, line breaks
+    included, and an empty cell is NULL.
+    """
+    for table in TABLES:
+        write_table(read_table(spark, csv_root, table, "csv"), table_path(out_root, table), inputs=(table_path(csv_root, table, "csv"),))
+
+
 def test_extract(spark: SparkSession, raw_root: str, out_root: str, n: int = 1000, fmt: str = "parquet") -> DataFrame:
     """Cut at most ``n`` unchanged rows of every table into ``<out_root>/<table>.csv``.
 
@@ -284,7 +296,7 @@ def run_all_reports(
     for name, build in plan:
         path = f"{results}/{name}"
         make(name, path, f"{state}, as of {as_of}", lambda: write_result(build(), results, name))
-        count = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(path).count()
+        count = read_csv(spark, path).count()
         summary.append((name, count))
     return _summary(spark, summary, "report string, rows bigint")
 

@@ -95,6 +95,3 @@ DECODED = {"languages": ("language",), "commits": ("author", "committer")}
 
 # Columns that must hold a 40-character lower-case hexadecimal git id.
 GIT_IDS = {"contents": ("id",), "commits": ("commit",)}
-
-# Raw text exports whose cells may span several lines.
-MULTILINE = frozenset({"languages", "licenses", "files", "contents", "commits"})

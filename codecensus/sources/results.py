@@ -13,7 +13,8 @@ from codecensus.functions.languages import (
     render_python_list,
 )
 from codecensus.session import same_path
-from codecensus.sources.tables import CSV_OPTIONS, bind_by_name
+from codecensus.sources.csv_records import CSV_OPTIONS, read_csv
+from codecensus.sources.tables import bind_by_name
 
 
 def render_for_csv(df: DataFrame) -> DataFrame:
@@ -46,8 +47,14 @@ def write_result(df: DataFrame, root: str, name: str, single_file: bool = True)
 
 
 def read_result(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV result or cleaned CSV table back, decoding list text once."""
-    raw = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    """Read a CSV result or cleaned CSV table back, decoding list text once.
+
+    Columns are bound by name; a column of ``schema`` that is absent raises an error.
+    """
+    raw = read_csv(spark, path)
+    missing = sorted(set(schema.fieldNames()) - set(raw.columns))
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
     text_schema = StructType(
         [
             StructField(f.name, StringType() if isinstance(f.dataType, ArrayType) else f.dataType, True)

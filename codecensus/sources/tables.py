@@ -7,14 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from codecensus import schemas
-
-CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
+from codecensus.sources.csv_records import read_csv
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     """Location of table ``name`` under ``root``: ``<root>/<name>.<fmt>``."""
@@ -65,8 +58,5 @@ def read_table(
     if fmt == "parquet":
         return bind_by_name(_require(spark.read.parquet(path), name, schema), schema)
     if fmt == "csv":
-        reader = spark.read.options(**CSV_OPTIONS)
-        if name in schemas.MULTILINE:
-            reader = reader.option("multiLine", "true")
-        return bind_by_name(_require(reader.csv(path), name, schema), schema)
+        return bind_by_name(_require(read_csv(spark, path), name, schema), schema)
     return bind_by_name(spark.read.format(fmt).load(path), schema)
