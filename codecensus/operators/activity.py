@@ -12,6 +12,7 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from codecensus.functions.dates import utc_month_text, utc_year, weekday_hour
 from codecensus.functions.repos import parent_list, repo_list
@@ -287,3 +288,39 @@ def build_tool_trend_by_year(commits: DataFrame, files: DataFrame) -> DataFrame:
     """
     joined = build_tool_repos(files).join(first_commit_years(commits), "repo_name")
     return joined.groupBy("year", "tool").agg(F.count(F.lit(1)).alias("repos"))
+
+
+def repo_bus_factor(commits: DataFrame) -> DataFrame:
+    """The fewest authors with half of each repository's commits: ``(repo_name, commits, authors, bus_factor)``.
+
+    Authors with the same number of commits are counted together.  A
+    repository has few such numbers, so its authors are never sorted.
+    """
+    pairs = commits.select(F.explode(repo_list("repo_name")).alias("repo_name"), author().alias("author"), "commit")
+    per_author = pairs.where(F.col("author").isNotNull()).distinct().groupBy("repo_name", "author").agg(F.count(F.lit(1)).alias("each"))
+    levels = per_author.groupBy("repo_name", "each").agg(F.count(F.lit(1)).alias("people"))
+    repo = Window.partitionBy("repo_name")
+    busier = repo.orderBy(F.col("each").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    zero, done = F.lit(0).cast("bigint"), F.col("each") * F.col("people")
+    levels = levels.select(
+        "each", "people", "repo_name", F.sum(done).over(repo).alias("commits"), F.sum("people").over(repo).alias("authors"),
+        F.coalesce(F.sum(done).over(busier), zero).alias("before"), F.coalesce(F.sum("people").over(busier), zero).alias("leaders"),
+    )
+    needed = F.ceil((F.col("commits") - 2 * F.col("before")) / (2 * F.col("each")))
+    half = levels.where("2 * before < commits and 2 * (before + each * people) >= commits")
+    return half.select("repo_name", "commits", "authors", (F.col("leaders") + needed).cast("bigint").alias("bus_factor"))
+
+
+def author_retention(commits: DataFrame, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """How many of each year's new authors are active in later years: ``(first_year, years_later, authors, share)``.
+
+    Each author is reduced to the set of their active years.  Dates before
+    2005 or after ``as_of`` are not trusted.
+    """
+    trusted = F.col("date_seconds").between(EARLIEST_TRUSTED, int(as_of))
+    dated = commits.where(trusted & author().isNotNull()).select(author().alias("author"), utc_year("date_seconds").alias("year"))
+    years = dated.groupBy("author").agg(F.collect_set("year").alias("years"))
+    active = years.select(F.array_min("years").alias("first_year"), F.explode("years").alias("year"))
+    counted = active.groupBy("first_year", (F.col("year") - F.col("first_year")).alias("years_later")).agg(F.count(F.lit(1)).alias("authors"))
+    everyone = F.max("authors").over(Window.partitionBy("first_year"))  # all are active in their first year
+    return counted.withColumn("share", F.col("authors") / everyone)

@@ -20,6 +20,23 @@ def content_size_by_extension(contents: DataFrame) -> DataFrame:
     )
 
 
+def indentation_by_extension(contents: DataFrame) -> DataFrame:
+    """Per extension: text bodies, and those with more lines that begin with a tab or with a space.
+
+    Lines are counted inside each text, so no text becomes several rows.
+    """
+    text = F.concat(F.lit("\n"), "content")
+    tabs, spaces = (F.regexp_count(text, F.lit("\n" + c)) for c in ("\t", " "))
+    rows = contents.where(F.col("content").isNotNull()).select(
+        extension("sample_path").alias("extension"), (tabs - spaces).alias("more_tabs")
+    )
+    return rows.groupBy("extension").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(F.col("more_tabs") > 0).alias("tab_files"),
+        F.count_if(F.col("more_tabs") < 0).alias("space_files"),
+    )
+
+
 def approx_content_size_quantiles(
     contents: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99), accuracy: int = 10000
 ) -> DataFrame:

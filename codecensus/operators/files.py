@@ -171,6 +171,12 @@ def vendored_dir_repos(files: DataFrame, folders: tuple[str, ...] = VENDOR_FOLDE
     )
 
 
+def flagged_tools(tools: list[str]) -> Column:
+    """The sorted markers whose flag, ``t0`` for the first, is set."""
+    found = F.array(*[F.when(F.col(f"t{i}"), F.lit(t)) for i, t in enumerate(tools)])
+    return F.array_sort(F.filter(found, lambda x: x.isNotNull()))
+
+
 def repo_file_summary(files: DataFrame, markers: tuple[str, ...] = BUILD_MARKERS) -> DataFrame:
     """One profile row per repository: distinct (ref, path) files, refs, README, build tools.
 
@@ -194,11 +200,7 @@ def repo_file_summary(files: DataFrame, markers: tuple[str, ...] = BUILD_MARKERS
         F.bool_or("readme").alias("has_readme"),
         *[F.bool_or(f"t{i}").alias(f"t{i}") for i in range(len(tools))],
     )
-    found = F.array(*[F.when(F.col(f"t{i}"), F.lit(t)) for i, t in enumerate(tools)])
-    return per_repo.select(
-        "repo_name", "files", "refs", "has_readme",
-        F.array_sort(F.filter(found, lambda x: x.isNotNull())).alias("build_tools"),
-    )
+    return per_repo.select("repo_name", "files", "refs", "has_readme", flagged_tools(tools).alias("build_tools"))
 
 
 def approx_distinct_file_names(files: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each ``<report>.sql`` file is a self-contained query over views named after
 the raw exports (``languages``, ``licenses``, ``files``, ``contents``,
-``commits``).  The marker comments ``/*language_lists*/`` and
+``commits``, ``license_texts``, ``license_files``).  The marker comments ``/*language_lists*/`` and
 ``/*clean_commits*/`` stand for the shared decoding steps in
 ``_language_lists.sql`` and ``_clean_commits.sql``.
 """
@@ -11,7 +11,16 @@ from __future__ import annotations
 
 from importlib import resources
 
+from codecensus.functions.imports import LANGUAGE_SUFFIXES
+
 _INCLUDES = ("language_lists", "clean_commits")
+_SUFFIXES = "language_suffixes"
+
+
+def _suffix_rows() -> str:
+    """The language-to-suffix table as a named step."""
+    rows = ", ".join("('{}', '{}')".format(*(v.replace("'", "''") for v in pair)) for pair in LANGUAGE_SUFFIXES.items())
+    return f"{_SUFFIXES}(language, suffix) AS (VALUES {rows})"
 
 
 def _read(name: str) -> str:
@@ -23,6 +32,8 @@ def statement(name: str) -> str:
     text = _read(name)
     for inc in _INCLUDES:
         text = text.replace(f"/*{inc}*/", _read(f"_{inc}").strip())
+    if _SUFFIXES in text:
+        text = text.replace("WITH ", f"WITH {_suffix_rows()}, ", 1)
     return text
 
 

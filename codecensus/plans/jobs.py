@@ -16,10 +16,12 @@ from codecensus.operators import (
     contents as contents_ops,
     dependencies,
     files as files_ops,
+    guides,
     graph,
     itemsets,
     learning,
     languages,
+    license_texts,
     licenses as licenses_ops,
 )
 from codecensus import schemas
@@ -440,3 +442,37 @@ def file_mode_counts(spark: SparkSession, root: str) -> DataFrame:
 def build_tool_trend_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Repositories per build tool and year of their first commit."""
     return activity.build_tool_trend_by_year(_authored(spark, root), _files(spark, root))
+
+
+def license_change_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Repositories whose license files hold other licenses than the recorded one."""
+    return license_texts.license_change_candidates(
+        _licenses(spark, root), read_table(spark, root, "license_files"), read_table(spark, root, "license_texts")
+    )
+
+
+def source_files_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """Source files of every known language, and how far they agree with the declared languages."""
+    return guides.source_files_by_language(_files(spark, root), _langs(spark, root))
+
+
+def repo_bus_factor(spark: SparkSession, root: str) -> DataFrame:
+    """The fewest authors who made half of each repository's commits."""
+    return activity.repo_bus_factor(_authored(spark, root))
+
+
+def author_retention(spark: SparkSession, root: str, as_of: int = activity.DEFAULT_AS_OF) -> DataFrame:
+    """The share of each year's new authors who still commit in later years."""
+    return activity.author_retention(_authored(spark, root), as_of)
+
+
+def indentation_by_extension(spark: SparkSession, root: str) -> DataFrame:
+    """Sampled files indented with tabs and with spaces, per extension."""
+    return contents_ops.indentation_by_extension(_contents(spark, root))
+
+
+def language_guide(spark: SparkSession, root: str, as_of: int = activity.DEFAULT_AS_OF) -> DataFrame:
+    """Habits, tools and companions of the repositories of each language."""
+    return guides.language_guide(
+        _langs(spark, root), _licenses(spark, root), _files(spark, root), _contents(spark, root), _authored(spark, root), as_of
+    )

@@ -9,13 +9,15 @@ stopped job leaves no half-written result that a rerun would trust.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from codecensus import schemas
 from codecensus.functions.text import strip_whitespace
-from codecensus.operators import activity, cleaning, dependencies, files, languages, licenses
+from codecensus.operators import activity, cleaning, dependencies, files, guides, languages, licenses
 from codecensus.operators.graph import commit_repos
 from codecensus.session import checkpoint_root, path_exists, work_dir
 from codecensus.sources.csv_records import read_csv
@@ -80,6 +82,59 @@ def clean_languages_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return read_result(spark, out, schemas.CLEAN_LANGUAGES)
 
 
+def _stored_reports(langs: DataFrame, contents: DataFrame, commits: DataFrame) -> DataFrame:
+    """Four rankings with their default parameters as one table: ``(report, name, count)``."""
+    found = {
+        "top_languages": languages.top_languages(langs),
+        "top_single_languages": languages.top_single_languages(langs),
+        "most_active_repos": activity.most_active_repos(commits),
+        "top_dependencies": dependencies.top_dependencies(contents, langs),
+    }
+    rows = [df.toDF("name", "count").select(F.lit(report).alias("report"), "name", "count") for report, df in found.items()]
+    return reduce(DataFrame.union, rows)
+
+
+def reports_on_cleaned_tables(spark: SparkSession, root: str, out_root: str) -> DataFrame:
+    """Store the cleaned tables as CSV and as Parquet, and run reports on each.
+
+    Tables are stored as ``<out_root>/<format>/<table>`` and read back by
+    column name; an absent column raises an error.  Returns ``(format, report,
+    rank, name, count)``.
+    """
+    cleaned = {
+        "languages": (cleaning.clean_languages(read_table(spark, root, "languages")), schemas.CLEAN_LANGUAGES),
+        "commits": (cleaning.clean_commits(read_table(spark, root, "commits"), for_filtering=False), schemas.CLEAN_COMMITS),
+    }
+    contents, results = read_table(spark, root, "contents"), []
+    for label, fmt in (("csv", "csv"), ("columnar", "parquet")):
+        stored = {}
+        for name, (table, schema) in cleaned.items():
+            path = write_table(table, f"{out_root.rstrip('/')}/{label}/{name}", fmt=fmt, inputs=(table_path(root, name),))
+            stored[name] = read_result(spark, path, schema, fmt)
+        results.append(_stored_reports(stored["languages"], contents, stored["commits"]).withColumn("format", F.lit(label)))
+    order = Window.partitionBy("format", "report").orderBy(F.col("count").desc(), F.col("name").asc_nulls_last())
+    return results[0].union(results[1]).select("format", "report", F.row_number().over(order).alias("rank"), "name", "count")
+
+
+def reports_on_cleaned_tables_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the reports on cleaned tables that are stored in a fresh folder."""
+    return reports_on_cleaned_tables(spark, root, work_dir(spark, "cleaned"))
+
+
+def repository_catalog(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Store the catalog of all repositories under ``path`` and return it."""
+    commits = cleaning.clean_commits(read_table(spark, root, "commits"), roles=("author",))
+    tables = [read_table(spark, root, name) for name in ("licenses", "files", "contents")]
+    catalog = guides.repository_catalog(cleaning.clean_languages(read_table(spark, root, "languages")), *tables, commits)
+    write_table(catalog, path, inputs=tuple(table_path(root, name) for name in TABLES))
+    return spark.read.schema(catalog.schema).parquet(path)
+
+
+def repository_catalog_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store the catalog of all repositories in a fresh folder and return it."""
+    return repository_catalog(spark, root, f"{work_dir(spark, 'catalog')}/repositories")
+
+
 # Ingest and extracts ------------------------------------------------------------
 
 def _bad_row(table: str) -> F.Column:

@@ -45,12 +45,22 @@ COMMITS = StructType(
     _strings("commit", "tree", "parent", "author", "committer", "subject", "message", "repo_name")
 )
 
+LICENSE_TEXTS = StructType(_strings("license", "text"))
+
+LICENSE_FILES = StructType(
+    _strings("id")
+    + [StructField("size", LongType(), True)]
+    + _strings("content", "sample_repo_name", "sample_ref", "sample_path")
+)
+
 RAW = {
     "languages": LANGUAGES,
     "licenses": LICENSES,
     "files": FILES,
     "contents": CONTENTS,
     "commits": COMMITS,
+    "license_texts": LICENSE_TEXTS,
+    "license_files": LICENSE_FILES,
 }
 
 CLEAN_LANGUAGES = StructType(

@@ -46,15 +46,17 @@ def write_result(df: DataFrame, root: str, name: str, single_file: bool = True)
     return path
 
 
-def read_result(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV result or cleaned CSV table back, decoding list text once.
+def read_result(spark: SparkSession, path: str, schema: StructType, fmt: str = "csv") -> DataFrame:
+    """Read a stored result or cleaned table back; lists in CSV files are decoded once.
 
     Columns are bound by name; a column of ``schema`` that is absent raises an error.
     """
-    raw = read_csv(spark, path)
+    raw = read_csv(spark, path) if fmt == "csv" else spark.read.format(fmt).load(path)
     missing = sorted(set(schema.fieldNames()) - set(raw.columns))
     if missing:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
+    if fmt != "csv":
+        return bind_by_name(raw, schema)
     text_schema = StructType(
         [
             StructField(f.name, StringType() if isinstance(f.dataType, ArrayType) else f.dataType, True)
