@@ -33,11 +33,13 @@ class Encoder:
 
     Where token ids follow the order of merges, tiktoken computes the same ids
     from the same vocabulary in a third of the time; any other file is left to
-    the tokenizers library.  Special strings inside a text become their token,
-    as the library does by default.
+    the tokenizers library, and so are texts that tiktoken refuses, such as
+    those with a million blanks in a row.  Special strings inside a text become
+    their token, as the library does by default.
     """
 
     def __init__(self, path: str):
+        self.path, self.fast, self.library = path, None, None
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         letters, vocab = byte_letters(), spec["model"]["vocab"]
@@ -51,13 +53,20 @@ class Encoder:
             import tiktoken
 
             ranks = {bytes(letters[c] for c in token): i for token, i in plain.items()}
-            fast = tiktoken.Encoding("file", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special)
-            self.ids = lambda text: fast.encode_to_numpy(text, allowed_special="all")
-        else:
+            self.fast = tiktoken.Encoding("file", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def ids(self, text: str):
+        """The ids of a text without begin or end."""
+        if self.fast:
+            try:
+                return self.fast.encode_to_numpy(text, allowed_special="all")
+            except ValueError:  # its pattern matcher gives up on very long white space
+                pass
+        if self.library is None:
             from tokenizers import Tokenizer
 
-            slow = Tokenizer.from_file(path)
-            self.ids = lambda text: slow.encode(text, add_special_tokens=False).ids
+            self.library = Tokenizer.from_file(self.path)
+        return self.library.encode(text, add_special_tokens=False).ids
 
     def encode(self, text: str | None, end: int) -> np.ndarray:
         """The ids of ``text`` (none if it is missing), then ``end``."""

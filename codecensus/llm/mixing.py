@@ -9,6 +9,9 @@ from codecensus.llm.tables import content_key, running_totals, spread_join, stor
 
 #: Random offsets that are tried per source; the one nearest the target is used.
 OFFSETS = 32
+#: Documents above an eighth of their source's target are taken first, then
+#: those above a 64th, then the others.
+STEPS = (8, 64, None)
 
 
 def source_targets(sources: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: float = 3.0) -> DataFrame:
@@ -50,6 +53,14 @@ def _copies(offset: Column) -> Column:
     return F.floor(start + F.col("rate")) - F.floor(start)
 
 
+def _with_copies(rows: DataFrame, seed: int) -> DataFrame:
+    """Add ``copies`` to documents with a ``rate``, using the offset whose words come nearest ``rate`` times all of them."""
+    draws = [(F.pmod(F.xxhash64("key", F.lit(seed), F.lit(i)), F.lit(1 << 20)) / (1 << 20)) for i in range(OFFSETS)]
+    missed = rows.groupBy("key").agg(*[F.abs(F.sum(F.col("size") * (_copies(d) - F.col("rate")))).alias(f"m{i}") for i, d in enumerate(draws)])
+    best = F.least(*[F.struct(F.col(f"m{i}").alias("missed"), d.alias("offset")) for i, d in enumerate(draws)])["offset"]
+    return spread_join(rows, missed.select("key", best.alias("offset")), "key", "inner").withColumn("copies", _copies(F.col("offset")))
+
+
 def mix_sources(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
     weights: tuple[int, ...] = (1, 2, 3), most: float = 3.0, seed: int = 7,
@@ -62,9 +73,11 @@ def mix_sources(
 
     Each source's documents are put in order of size and the expected copies
     are summed along it; after one random offset, a document is taken once for
-    every integer that its share crosses.  Neighbours are of like size, so the
-    words taken differ from the target by less than the longest document.
-    The offset is the best of a few drawn from ``seed``, so reruns agree.
+    every integer that its share crosses.  The longest documents are taken
+    first, and the rate of the others follows from what is left of the target.
+    So the words taken differ from it by less than a short document, where
+    short ones hold words enough.
+    Offsets are the best of a few drawn from ``seed``, so reruns agree.
     """
     sizes = stored(
         docs.select(
@@ -80,16 +93,19 @@ def mix_sources(
     targets = stored(source_targets(sources, weights, most).select(key, "source_size", "first", "target", "rate"), "targets")
     rows = spread_join(placed.select(key, "doc_id", "size", "document", "before"), targets, "key", "inner")
     rows = rows.withColumn("place", F.col("before") - F.col("first"))
-
-    draws = [(F.pmod(F.xxhash64("key", F.lit(seed), F.lit(i)), F.lit(1 << 20)) / (1 << 20)) for i in range(OFFSETS)]
-    missed = rows.groupBy("key").agg(
-        *[F.abs(F.sum(F.col("size") * _copies(d)) - F.first("target")).alias(f"m{i}") for i, d in enumerate(draws)]
-    )
-    best = F.least(*[F.struct(F.col(f"m{i}").alias("missed"), d.alias("offset")) for i, d in enumerate(draws)])["offset"]
-    rows = spread_join(rows, missed.select("key", best.alias("offset")), "key", "inner")
-    return rows.withColumn("copies", _copies(F.col("offset"))).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies", "document"
-    )
+    found = None
+    for step, (above, below) in enumerate(zip(STEPS, (0, *STEPS))):
+        own = rows.where(F.col("size") * above > F.col("target")) if above else rows
+        own = own.where(F.col("size") * below <= F.col("target"))
+        if found is not None:
+            done = found.groupBy("key").agg(F.sum("size").alias("done"), F.sum(F.col("size") * F.col("copies")).alias("used"))
+            own = spread_join(own, done, "key")
+            left, open_ = F.col("target") - F.coalesce("used", F.lit(0)), F.col("source_size") - F.coalesce("done", F.lit(0))
+            rate = F.when(open_ > 0, F.greatest(F.least(left / open_, F.lit(float(most))), F.lit(0.0))).otherwise(0.0)
+            own = own.withColumn("rate", rate).drop("done", "used")
+        own = stored(_with_copies(own, seed + step), "mix")
+        found = own if found is None else found.unionByName(own)
+    return found.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies", "document")
 
 
 def take_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import math
-import pkgutil
 import re
+from bisect import bisect_left
+from collections import Counter
+from itertools import accumulate
+from pydoc_data.topics import topics
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -37,10 +40,11 @@ WORDS = (
 WORDS += (
     "env get url app api process request response header headers config settings session client options params args "
     "self environ string object function return require required invalid missing undefined identifier localhost "
-    "username database access refresh bearer basic encode decode credentials properties context private public"
+    "username database access refresh bearer basic encode decode credentials properties context private public "
+    "process window document element input output form field variable constant global local static final class import"
 ).split()
-#: Further words of English texts, most common first.
-WORDS += pkgutil.get_data(__name__, "words.txt").decode().split()
+#: The words of Python's own language reference, most common first.
+WORDS += [w for w, _ in Counter(re.findall(r"\b[a-z]{3,}\b", " ".join(topics.values()).lower())).most_common()]
 #: Signs that join words.
 JOINTS = frozenset("_-./:()[]{}$<>'")
 #: Keys side by side, and letters and digits in order.
@@ -72,22 +76,24 @@ def guess_cost(value: str) -> float:
     for end in range(1, len(low) + 1):
         at = end - 1
         cost = best[at] + (1 if low[at] in JOINTS else unknown)
-        for size in range(3, min(LONGEST, end) + 1):
-            start = end - size
-            rank = RANK.get(low[start:end]) or 2 * RANK.get(plain[start:end], 0)
-            if rank:
-                cased = value[start:end] != low[start:end]
-                cost = min(cost, best[start] + math.log10(2 * rank * (1 + cased)))
         if end in dates:
             cost = min(cost, best[dates[end]] + math.log10(120 * (365 if end - dates[end] > 4 else 1)))
         walk = walk + 1 if at and (low[at - 1], low[at]) in STEPS else 1
-        if walk >= 3:
-            cost = min(cost, best[end - walk] + math.log10(60 * walk))
         for unit in range(1, 5):
             repeats[unit] = repeats[unit] + 1 if at >= unit and low[at] == low[at - unit] else 0
-            size = repeats[unit] + unit
-            if size >= max(3, 2 * unit):
-                cost = min(cost, best[end - size] + unit * unknown + math.log10(size / unit))
+        # Beyond the longest word, a walk or repeat is taken as a whole.
+        for size in {*range(3, min(LONGEST, end) + 1), walk, *(r + unit for unit, r in enumerate(repeats))}:
+            if size < 3 or size > end:
+                continue
+            start = end - size
+            rank = RANK.get(low[start:end]) or 2 * RANK.get(plain[start:end], 0)
+            if rank:
+                cost = min(cost, best[start] + math.log10(2 * rank * (1 + (value[start:end] != low[start:end]))))
+            if size <= walk:
+                cost = min(cost, best[start] + math.log10(60 * size))
+            for unit in range(1, min(4, size // 2) + 1):
+                if size <= repeats[unit] + unit:
+                    cost = min(cost, best[start] + unit * unknown + math.log10(size / unit))
         best.append(cost)
     return best[-1]
 
@@ -98,11 +104,13 @@ def find_secrets(text: str, hard: float = 9.0) -> tuple[dict[str, list], list]:
     for kind, (pattern, group, least) in PATTERNS.items():
         base[kind] = [m.span() for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
     taken = sorted(s for spans in base.values() for s in spans)
+    starts, reach = [a for a, _ in taken], [0, *accumulate((b for _, b in taken), max)]
     more = []
     for m in CONTEXT.finditer(text):
         start, end = m.span(m.lastindex)
-        value = m[m.lastindex]
-        if len(value) >= 8 and guess_cost(value) >= hard and not any(a < end and start < b for a, b in taken):
+        # The spans that begin before the value ends reach as far as this.
+        covered = reach[bisect_left(starts, end)] > start
+        if not covered and end - start >= 8 and guess_cost(text[start:end]) >= hard:
             more.append((start, end))
     return base, more
 

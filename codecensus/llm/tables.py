@@ -104,8 +104,8 @@ def spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "left")
 
 
 def content_key(*columns: str) -> Column:
-    """A hash of a row's id and text (and more): rows that share it are the same document recorded again."""
-    return F.xxhash64(*columns)
+    """128 bits of hash of a row's id and text (and more): rows that share them are the same document recorded again."""
+    return F.unhex(F.concat(*[F.lpad(F.hex(F.xxhash64(F.lit(i), *columns)), 16, "0") for i in (1, 2)]))
 
 
 def take_documents(docs: DataFrame, chosen: DataFrame, *identity: str) -> DataFrame:

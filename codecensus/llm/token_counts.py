@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import json
 import re
 from functools import lru_cache
@@ -15,6 +16,8 @@ from codecensus.llm.tables import text_columns
 #: Characters that Python counts as white space and tokenizers do not.
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
 WORD = re.compile(r"[\S\x1c-\x1f]+")
+#: Symbols from which a word is merged by itself.
+LONG = 1000
 
 
 def merged_sizes(symbols: np.ndarray, sizes: np.ndarray, pairs: np.ndarray, results: np.ndarray, base: int) -> np.ndarray:
@@ -51,6 +54,55 @@ def merged_sizes(symbols: np.ndarray, sizes: np.ndarray, pairs: np.ndarray, resu
     return left
 
 
+def merged_size(symbols: np.ndarray, pairs: np.ndarray, results: np.ndarray, base: int) -> int:
+    """The same for one long sequence, looking up only the pairs next to a merge again.
+
+    Symbols are linked to their neighbours, and places are kept by the rank of
+    the pair that begins there.
+    """
+    size, none = len(symbols), np.int64(1 << 40)
+    symbols = np.append(symbols, -1)
+    after, before = np.arange(1, size + 2), np.arange(-1, size)
+    after[-1] = before[0] = size
+    ranks, merged = np.full(size + 1, none), np.zeros(size + 1, dtype=np.int64)
+    waiting, order = {}, []
+
+    def look_up(places: np.ndarray) -> None:
+        right = symbols[after[places]]
+        key = symbols[places] * base + right
+        at = np.minimum(np.searchsorted(pairs, key), len(pairs) - 1)
+        known = (pairs[at] == key) & (right >= 0)
+        ranks[places], merged[places] = np.where(known, results[at, 0], none), results[at, 1]
+        places = places[known]
+        places = places[np.argsort(ranks[places], kind="stable")]
+        cuts = np.flatnonzero(np.diff(ranks[places])) + 1
+        for group in np.split(places, cuts) if len(places) else ():
+            rank = int(ranks[group[0]])
+            if rank not in waiting:
+                waiting[rank] = []
+                heapq.heappush(order, rank)
+            waiting[rank].append(group)
+
+    look_up(np.arange(size))
+    left = size
+    while order:
+        rank = heapq.heappop(order)
+        hits = np.unique(np.concatenate(waiting.pop(rank)))
+        hits = hits[ranks[hits] == rank]
+        if not len(hits):
+            continue
+        run = np.flatnonzero(np.append(True, after[hits[:-1]] != hits[1:]))
+        place = np.arange(len(hits)) - np.repeat(run, np.diff(np.append(run, len(hits))))
+        hits = hits[place % 2 == 0]
+        gone = after[hits]
+        symbols[hits], ranks[gone], left = merged[hits], none, left - len(hits)
+        after[hits] = after[gone]
+        before[after[hits]] = hits
+        touched = np.unique(np.concatenate([hits, before[hits]]))
+        look_up(touched[touched < size])
+    return left
+
+
 class WordCounter:
     """Counts the tokens of texts for a tokenizers BPE file that ignores white space.
 
@@ -92,7 +144,10 @@ class WordCounter:
             symbols = self.inner[letters]
             ends = np.cumsum(sizes) - 1
             symbols[ends] = self.final[letters[ends]]
-            left = merged_sizes(symbols, sizes, self.pairs, self.results, self.base)
+            left, long = np.zeros(len(sizes), dtype=np.int64), sizes > LONG
+            for i in np.flatnonzero(long):
+                left[i] = merged_size(symbols[ends[i] + 1 - sizes[i] : ends[i] + 1], self.pairs, self.results, self.base)
+            left[~long] = merged_sizes(symbols[np.repeat(~long, sizes)], sizes[~long], self.pairs, self.results, self.base)
             np.add.at(counts, np.searchsorted(starts, [at for _, (at, _) in pieces], "right") - 1, left)
         self.known.update(zip(words, counts.tolist()))
 

@@ -207,14 +207,14 @@ def language_limits(scored: DataFrame, marks: DataFrame) -> dict[str, float]:
     return thresholds(counts.agg(F.count_if(~trained).alias("seen"), F.count_if(trained).alias("trained")).collect())
 
 
-def _scored(docs: DataFrame, labels: DataFrame, keep: list[str], doc_id: str, text: str, lang: str) -> tuple[DataFrame, dict[str, float]]:
-    """The ``keep`` columns of all rows with ``_score``, and the thresholds of languages."""
+def _scored(docs: DataFrame, labels: DataFrame, row: Column, doc_id: str, text: str, lang: str) -> tuple[DataFrame, Column]:
+    """``doc_id, lang, score`` and ``row`` of all rows of ``docs``, and the threshold of a row's language."""
     marks = marked(labels)
     shared = docs.sparkSession.sparkContext.broadcast(train(docs, marks, doc_id, text))
-    rows = docs.withColumn("_short", short(text))
-    scored = stored(text_columns(rows, [*keep, "_short"], text, lambda texts: {"_score": shared.value.score(texts)}, "_score double"), "toxicity")
-    seen = scored.select(F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"), F.col("_score").alias("score"), F.col("_short").alias("short"))
-    return scored, language_limits(seen, marks)
+    rows = docs.select(row.alias("row"), F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"), short(text).alias("short"), F.col(text).alias("text"))
+    scored = text_columns(rows, ["row", "doc_id", "lang", "short"], "text", lambda texts: {"score": shared.value.score(texts)}, "score double")
+    scored = stored(scored, "toxicity")
+    return scored, _limit(language_limits(scored, marks))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
@@ -226,22 +226,21 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     without words.  Without labels of both classes every text scores the same,
     below one half.
     """
-    scored, limits = _scored(docs, labels, [doc_id, lang], doc_id, text, lang)
+    scored, limit = _scored(docs, labels, F.lit(0), doc_id, text, lang)
     return scored.select(
-        F.col(doc_id).alias("doc_id"), held_out(doc_id).alias("held_out"), F.col("_score").alias("score"),
-        (F.col("_score") >= 0.5).cast("int").alias("predicted"), (F.col("_score") >= _limit(limits, lang)).alias("rejected"),
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), (F.col("score") >= limit).alias("rejected")
     )
 
 
-def _limit(limits: dict[str, float], lang: str = "lang") -> Column:
+def _limit(limits: dict[str, float]) -> Column:
     """The threshold of a row's language."""
     limit = F.lit(0.5)
     for name, value in limits.items():
-        limit = F.when(F.coalesce(F.col(lang), F.lit("")) == name, value).otherwise(limit)
+        limit = F.when(F.coalesce("lang", F.lit("")) == name, value).otherwise(limit)
     return limit
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """The rows of ``docs`` below their language's threshold, with all their columns."""
-    scored, limits = _scored(docs, labels, docs.columns, doc_id, text, lang)
-    return scored.where(F.col("_score") < _limit(limits, lang)).select(docs.columns)
+    scored, limit = _scored(docs, labels, F.struct("*"), doc_id, text, lang)
+    return scored.where(F.col("score") < limit).select("row.*")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from codecensus.llm import mixing, packing, token_counts, token_files
+from codecensus.llm import encoding, mixing, packing, token_counts, token_files
 from codecensus.llm.encoding import token_file
 from tests.llm import plain
 from tests.llm.texts import documents, table
@@ -133,3 +134,19 @@ def test_empty_tables_give_empty_results(spark, scratch_dir):
         token_files.read_token_files(spark, f"{scratch_dir}/none"), mixing.mix_sources(docs), mixing.take_mix(docs),
     ]
     assert [f.collect() for f in found] == [[]] * len(found)
+
+
+@pytest.mark.parametrize("text", [" " * 2_000_000 + "x", "\n" * 2_000_000])
+def test_very_long_white_space_is_encoded_as_the_library_does(text):
+    path = token_file("byte_bpe_50k.json")
+    assert encoding.Encoder(path).encode(text, 7).tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids + [7]
+
+
+@pytest.mark.parametrize("long", [1, 1000])
+def test_long_words_are_merged_as_the_library_does(monkeypatch, long):
+    monkeypatch.setattr(token_counts, "LONG", long)
+    path, draw = token_file("word_bpe_49k.json"), random.Random(3)
+    words = ["".join(draw.choice("abeinostr" * 3 + "xyzéß東🙂12.") for _ in range(draw.randrange(1, 300))) for _ in range(200)]
+    words += ["a" * n for n in range(1, 40)] + ["an" * 77, "".join(draw.choice("etaoinshrdlu") for _ in range(200_000))]
+    tokenizer = Tokenizer.from_file(path)
+    assert token_counts.WordCounter(path).count(words).tolist() == [len(tokenizer.encode(w, add_special_tokens=False).ids) for w in words]
