@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from codecensus.functions.text import col_of
 
 SECONDS_PER_DAY = 86400
+SECONDS_PER_WEEK = 7 * SECONDS_PER_DAY
 
 
 def epoch_day(c: Column | str) -> Column:
-    """Whole UTC days since 1970-01-01 (floor division, so negative seconds work)."""
-    return F.floor(col_of(c) / F.lit(SECONDS_PER_DAY)).cast("bigint")
+    """Whole UTC days since 1970-01-01, exact for any bigint; negative seconds round down."""
+    seconds = col_of(c)
+    whole = F.call_function("div", seconds, F.lit(SECONDS_PER_DAY))
+    return whole - F.when(seconds % F.lit(SECONDS_PER_DAY) < 0, 1).otherwise(0)
 
 
 def _civil(days: Column) -> tuple[Column, Column]:
@@ -33,15 +36,16 @@ def _civil(days: Column) -> tuple[Column, Column]:
 
 
 def utc_year(c: Column | str) -> Column:
-    """UTC calendar year of epoch seconds, as int."""
+    """UTC calendar year of epoch seconds as int; NULL for years that an int can't hold."""
     year, _ = _civil(epoch_day(c))
-    return year.cast("int")
+    return year.try_cast("int")
 
 
 def utc_month_text(c: Column | str) -> Column:
-    """UTC calendar month of epoch seconds as ``YYYY-MM``."""
+    """UTC calendar month of epoch seconds as ``YYYY-MM``; longer and negative years keep their digits."""
     year, month = _civil(epoch_day(c))
-    return F.concat(F.lpad(year.cast("string"), 4, "0"), F.lit("-"), F.lpad(month.cast("string"), 2, "0"))
+    digits = F.when(year.between(0, 999), F.lpad(year.cast("string"), 4, "0")).otherwise(year.cast("string"))
+    return F.concat(digits, F.lit("-"), F.lpad(month.cast("string"), 2, "0"))
 
 
 def utc_date(c: Column | str) -> Column:
@@ -49,9 +53,15 @@ def utc_date(c: Column | str) -> Column:
     return F.date_from_unix_date(epoch_day(c).try_cast("int"))
 
 
-def weekday_hour(local_seconds: Column) -> tuple[Column, Column]:
-    """ISO weekday (1 = Monday .. 7 = Sunday) and hour of a wall-clock epoch value."""
-    day = epoch_day(local_seconds)
-    weekday = (F.pmod(day + F.lit(3), F.lit(7)) + 1).cast("int")
-    hour = F.floor(F.pmod(local_seconds, F.lit(SECONDS_PER_DAY)) / 3600).cast("int")
+def weekday_hour(seconds: Column, offset_minutes: Column) -> tuple[Column, Column]:
+    """ISO weekday (1 = Monday .. 7 = Sunday) and hour of epoch seconds on a clock ahead of UTC by some minutes.
+
+    Both only matter within a week, so no date is too large.
+    """
+    week = F.lit(SECONDS_PER_WEEK)
+    ahead = F.pmod(offset_minutes, F.lit(SECONDS_PER_WEEK // 60)) * 60
+    # The first of January 1970 was a Thursday.
+    local = F.pmod(F.pmod(seconds, week) + ahead + F.lit(3 * SECONDS_PER_DAY), week)
+    weekday = (F.floor(local / SECONDS_PER_DAY) + 1).cast("int")
+    hour = F.floor(F.pmod(local, F.lit(SECONDS_PER_DAY)) / 3600).cast("int")
     return weekday, hour

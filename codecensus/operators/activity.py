@@ -137,8 +137,7 @@ def commit_timezone_counts(commits: DataFrame) -> DataFrame:
 
 def commit_hour_weekday(commits: DataFrame) -> DataFrame:
     """Distinct commits per (ISO weekday, hour) of the author's local clock."""
-    local = F.col("date_seconds") + F.lit(60) * F.coalesce(F.col("tz_offset"), F.lit(0))
-    weekday, hour = weekday_hour(local)
+    weekday, hour = weekday_hour(F.col("date_seconds"), F.coalesce("tz_offset", F.lit(0)))
     dated = commits.where(F.col("date_seconds").isNotNull())
     return dated.groupBy(weekday.alias("weekday"), hour.alias("hour")).agg(
         F.count_distinct("commit").alias("commits")

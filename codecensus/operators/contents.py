@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codecensus.functions.paths import extension
@@ -59,15 +62,12 @@ def approx_content_size_quantiles(
 def sampled_files_missing_from_files(contents: DataFrame, files: DataFrame) -> DataFrame:
     """Sampled bodies whose (repository, ref, path, id) matches no file row.
 
-    An anti join on all four keys: the shuffle hashes the whole key, so a hot
-    repository spreads over many tasks.
+    An anti join on 128 bits of hash of all four keys: of each file row only
+    these are shuffled, and a hot repository spreads over many tasks.
     """
-    keys = files.select(
-        F.col("repo_name").alias("sample_repo_name"),
-        F.col("ref").alias("sample_ref"),
-        F.col("path").alias("sample_path"),
-        "id",
-    )
-    return contents.join(keys, ["sample_repo_name", "sample_ref", "sample_path", "id"], "left_anti").select(
-        "id", "sample_repo_name", "sample_path"
-    )
+    def key(*columns: str) -> list[Column]:
+        known = reduce(and_, [F.col(c).isNotNull() for c in columns])
+        return [F.when(known, F.xxhash64(F.lit(i), *columns)).alias(f"key{i}") for i in (1, 2)]
+
+    sampled = contents.select("id", "sample_repo_name", "sample_path", *key("sample_repo_name", "sample_ref", "sample_path", "id"))
+    return sampled.join(files.select(*key("repo_name", "ref", "path", "id")), ["key1", "key2"], "left_anti").drop("key1", "key2")

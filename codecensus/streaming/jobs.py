@@ -11,6 +11,7 @@ from codecensus.operators import activity, cleaning
 from codecensus.operators.files import BUILD_MARKERS, marker_matches
 from codecensus.operators.ranking import ranked
 from codecensus.session import is_folder, path_exists, work_dir
+from codecensus.sources.tables import read_table
 
 
 def read_stream(
@@ -114,7 +115,9 @@ def stream_most_active_repos(
     def merge(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
         earlier = session.createDataFrame([], "repo_name string, count bigint")
-        if epoch_id and path_exists(session, f"{result}/batch={epoch_id - 1}/_SUCCESS"):
+        if epoch_id:
+            if not path_exists(session, f"{result}/batch={epoch_id - 1}/_SUCCESS"):
+                raise FileNotFoundError(f"the ranking of batch {epoch_id - 1} is gone from {result}; start anew with a new checkpoint")
             earlier = session.read.parquet(f"{result}/batch={epoch_id - 1}")
         merged = batch.unionByName(earlier).groupBy("repo_name").agg(F.max("count").alias("count"))
         top = ranked(merged, "count", "repo_name", k).collect()
@@ -264,10 +267,24 @@ def stream_most_active_repos_job(spark: SparkSession, root: str) -> DataFrame:
     return stream_most_active_repos(spark, result=out, checkpoint=ckpt, **_export(spark, root, "commits"))
 
 
+def latest_sound_date(commits: DataFrame, days: int = 30) -> int:
+    """The date up to which committer dates of an export can be true.
+
+    It lies some days after all but the latest hundredth of them, among which
+    are dates that clocks got wrong.
+    """
+    dated = cleaning.clean_commits(commits, roles=("committer",))
+    last = dated.agg(F.percentile_approx("committer_date_seconds", 0.99)).first()[0]
+    return (last or 0) + days * 86400
+
+
 def stream_windowed_commits_job(spark: SparkSession, root: str) -> DataFrame:
-    """Stream ``root``'s commit export into watermarked hourly commit counts."""
+    """Stream ``root``'s commit export into watermarked hourly commit counts; untrusted dates go to a table beside them."""
     out, ckpt = _fresh(spark, "stream-windowed-commits")
-    return stream_windowed_commits(spark, table=out, checkpoint=ckpt, **_export(spark, root, "commits"))
+    until = latest_sound_date(read_table(spark, root, "commits"))
+    return stream_windowed_commits(
+        spark, table=out, checkpoint=ckpt, until=until, untrusted=f"{out}-untrusted", **_export(spark, root, "commits")
+    )
 
 
 def stream_languages_upsert_job(spark: SparkSession, root: str) -> DataFrame:

@@ -63,3 +63,23 @@ def test_calendar_parts(spark):
     assert kinds == {"fix": 1, "merge": 1, "feat": 1, "fixes": 1}
     authors = [tuple(r) for r in activity.top_authors(df).collect()]
     assert authors == [("a@x", 2, 1), ("b@y", 1, 1)]
+
+
+def test_calendar_reports_take_any_date(spark):
+    """Dates in milliseconds, nanoseconds and at the ends of a bigint abort nothing."""
+    dates = [1600000000, 1600000000000, 1600000000000000000, (1 << 63) - 1, -(1 << 63), -1, -62167219201, None]
+    df = cleaned(spark, [(f"c{i}", "[a/x]", d, f"{i}@x", None if i % 2 else -(1 << 63) + i, "s") for i, d in enumerate(dates)])
+    years = {2020: 1, 52671: 1, 1969: 1, -1: 1, None: 3}
+    assert {r.year: r.commits for r in activity.commits_per_year(df).collect()} == years
+    assert {r.year: r.new_authors for r in activity.new_authors_per_year(df).collect()} == years
+    months = {r.month for r in activity.monthly_active_repos(df).collect()}
+    assert {"2020-09", "52671-12", "1969-12", "-1-12"} < months and len(months) == 7
+    assert sum(r.commits for r in activity.commit_hour_weekday(df).collect()) == 7
+    assert activity.first_commit_years(df).collect() == [("a/x", None)]
+    assert sum(r.authors for r in activity.author_retention(df).collect()) == 1
+
+
+def test_local_weekday_and_hour(spark):
+    # Sunday 2020-09-13 12:26:40 UTC; an offset of 11:45 leads into Monday, one of -13 hours into Saturday.
+    df = cleaned(spark, [("a", "[r]", 1600000000, None, None, "s"), ("b", "[r]", 1600000000, None, 705, "s"), ("c", "[r]", 1600000000, None, -780, "s")])
+    assert sorted(map(tuple, activity.commit_hour_weekday(df).collect())) == [(1, 0, 1), (6, 23, 1), (7, 12, 1)]

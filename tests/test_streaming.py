@@ -12,6 +12,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from codecensus.plans import jobs
+from codecensus.operators.cleaning import clean_commits
+from codecensus.sources.tables import read_table
 from codecensus.streaming import jobs as streams
 from tests.compare import same_rows
 from tests.conftest import data_root
@@ -169,3 +171,14 @@ def test_a_stop_between_batches_keeps_the_ranking(spark, scratch_dir):
         if os.path.exists(f"{ckpt}/commits/{name}"):
             os.rename(f"{ckpt}/commits/{name}", f"{scratch_dir}/{name}")
     assert streams.stream_most_active_repos(spark, folder, out, ckpt).collect() == want
+
+
+def test_the_windowed_job_follows_the_export_and_keeps_untrusted_dates(spark):
+    root = str(data_root() / "sf0.001")
+    commits = read_table(spark, root, "commits")
+    until = streams.latest_sound_date(commits)
+    dated = [r[0] for r in clean_commits(commits, roles=("committer",)).select("committer_date_seconds").collect() if r[0] is not None]
+    found = streams.stream_windowed_commits_job(spark, root)
+    aside = spark.read.parquet(found.inputFiles()[0].rsplit("/", 1)[0] + "-untrusted")
+    assert sum(d <= until for d in dated) > 0.98 * len(dated)
+    assert aside.count() == sum(not 0 <= d <= until for d in dated)
