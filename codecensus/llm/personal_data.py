@@ -7,6 +7,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -71,18 +72,22 @@ def base_spans(text: str) -> dict[str, list[tuple[int, int]]]:
     return found
 
 
-def context(text: str, start: int) -> str | None:
-    """The two words before a place, or None where there are fewer."""
-    words = WORD.findall(text[max(0, start - 60) : start].lower())[-2:]
-    return " ".join(words) if len(words) == 2 else None
+def contexts(text: str, start: int, end: int) -> list[str]:
+    """The patterns of a value: the word before it, the two before it, and the two after it (``_ is my``)."""
+    before = WORD.findall(text[max(0, start - 60) : start].lower())[-2:]
+    after = WORD.findall(text[end : end + 60].lower())[:2]
+    found = [before[-1]] if before else []
+    found += [" ".join(before)] if len(before) == 2 else []
+    return found + (["_ " + " ".join(after)] if len(after) == 2 else [])
 
 
 def candidates(text: str, known: list[tuple[int, int]]) -> list[dict]:
-    """Strings that are or may be identifiers and numbers that are none, with the words before them.
+    """Strings that are or may be identifiers and numbers that are none, once for each of their patterns.
 
     ``known`` spans score 1.  Others hold digits, stand between white space and
     touch no known span: few digits by themselves, years, dates, times and
-    amounts score 0, and what may be an identifier has no score.
+    amounts score 0, and what may be an identifier has no score.  Strings of
+    under 5 or over 40 characters are never taken for one.
     """
     known = sorted(known)
     found = [(start, end, 1.0) for start, end in known]
@@ -107,13 +112,13 @@ def candidates(text: str, known: list[tuple[int, int]]) -> list[dict]:
                 found.append((start, end, 0.0))
         elif LENGTHS[0] <= end - start <= LENGTHS[1]:
             found.append((start, end, None))
-    rows = [(context(text, start), start, end, score) for start, end, score in found]
-    return [{"pattern": p, "value": text[a:b], "start": a, "end": b, "score": s} for p, a, b, s in rows if p]
+    return [{"pattern": p, "value": text[a:b], "start": a, "end": b, "score": s} for a, b, s in found for p in contexts(text, a, b)]
 
 
 def context_places(docs: DataFrame, patterns: DataFrame, text: str = "text") -> DataFrame:
-    """How often the words of each pattern follow each other in all texts: ``pattern, places``."""
-    bucket = F.crc32(F.col("pattern").cast("binary")) % BUCKETS
+    """How often the words of each pattern occur side by side in all texts: ``pattern, places``."""
+    patterns = patterns.select("pattern", F.regexp_replace("pattern", "^_ ", "").alias("words"))
+    bucket = F.crc32(F.col("words").cast("binary")) % BUCKETS
     wanted = np.zeros(BUCKETS, dtype=bool)
     wanted[patterns.select(bucket.alias("bucket")).distinct().toArrow()["bucket"].to_numpy()] = True
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
@@ -121,18 +126,19 @@ def context_places(docs: DataFrame, patterns: DataFrame, text: str = "text") ->
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                pairs = Counter()
+                pairs, single = Counter(), Counter()
                 for one in part.column("text").to_pylist():
                     words = WORD.findall((one or "").lower())
+                    single.update(words)
                     pairs.update(zip(words, words[1:]))
-                named = ((f"{a} {b}", n) for (a, b), n in pairs.items())
+                named = chain(single.items(), ((f"{a} {b}", n) for (a, b), n in pairs.items()))
                 rows = [(p, n) for p, n in named if shared.value[zlib.crc32(p.encode()) % BUCKETS]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([p for p, _ in rows], pa.string()), pa.array([n for _, n in rows], pa.int64())], ["pattern", "n"]
+                    [pa.array([p for p, _ in rows], pa.string()), pa.array([n for _, n in rows], pa.int64())], ["words", "n"]
                 )
 
-    counts = docs.select(F.col(text).alias("text")).mapInArrow(count, "pattern string, n long")
-    return counts.groupBy("pattern").agg(F.sum("n").alias("places")).join(patterns, "pattern", "left_semi")
+    counts = docs.select(F.col(text).alias("text")).mapInArrow(count, "words string, n long")
+    return counts.groupBy("words").agg(F.sum("n").alias("places")).join(patterns, "words").select("pattern", "places")
 
 
 def trusted_patterns(
@@ -178,8 +184,8 @@ def personal_spans(docs: DataFrame, sure: float = 0.9, doc_id: str = "doc_id", t
     Columns: ``doc_id``, the numbers ``n_email, n_ip, n_card, n_phone`` of
     pattern matches, ``base_sha256`` over their spans, and ``spans``, all spans
     as ``kind:start:end`` by kind and start, joined by commas.  Kind ``other``
-    marks identifiers that no pattern knows but that follow words which
-    announce known ones in the whole corpus.  Missing and empty texts have no
+    marks identifiers that no pattern knows but that stand next to words which
+    go with known ones in the whole corpus.  Missing and empty texts have no
     spans.
     """
     one = pa.struct([("pattern", pa.string()), ("value", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
@@ -205,7 +211,7 @@ def personal_spans(docs: DataFrame, sure: float = 0.9, doc_id: str = "doc_id", t
     maybe = found.select("row", F.explode("maybe").alias("one")).select("row", "one.*")
     links = stored(maybe.groupBy("pattern", "value").agg(F.max("score").alias("score"), F.count("*").alias("n")), "contexts")
     new = spread_join(maybe.where("score is null"), trusted_patterns(links, docs, sure, text=text), "pattern", "inner").groupBy("row").agg(
-        F.array_sort(F.collect_list(F.struct("start", "end"))).alias("new")
+        F.array_sort(F.collect_set(F.struct("start", "end"))).alias("new")
     )
     more = F.transform("new", lambda s: F.concat_ws(":", F.lit("other"), s["start"], s["end"]))
     spans = F.concat_ws(",", F.when(F.col("spans") != "", F.col("spans")), more)
