@@ -2,9 +2,9 @@
 
 Each ``<report>.sql`` file is a self-contained query over views named after
 the raw exports (``languages``, ``licenses``, ``files``, ``contents``,
-``commits``, ``license_texts``, ``license_files``).  The marker comments ``/*language_lists*/`` and
-``/*clean_commits*/`` stand for the shared decoding steps in
-``_language_lists.sql`` and ``_clean_commits.sql``.
+``commits``, ``license_texts``, ``license_files``).  The marker comments ``/*language_lists*/``,
+``/*clean_commits*/`` and ``/*fork_families*/`` stand for the shared steps in
+the files of these names.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from importlib import resources
 
 from codecensus.functions.imports import LANGUAGE_SUFFIXES
 
-_INCLUDES = ("language_lists", "clean_commits")
+_INCLUDES = ("language_lists", "clean_commits", "fork_families")
 _SUFFIXES = "language_suffixes"
 
 

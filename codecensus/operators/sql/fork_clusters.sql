@@ -1,13 +1,2 @@
-WITH RECURSIVE names AS (
-  SELECT DISTINCT commit, unnest(list_distinct(list_filter(list_transform(string_split(trim(repo_name, '[]'), ','), lambda x: trim(x, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))), lambda x: x <> ''))) AS repo FROM commits
-),
-nodes AS (SELECT DISTINCT repo AS node FROM names),
-links AS (
-  SELECT DISTINCT a.repo AS src, b.repo AS dst FROM names a JOIN names b ON a.commit = b.commit AND a.repo <> b.repo
-),
-reach(node, label) AS (
-  SELECT node, node FROM nodes
-  UNION
-  SELECT l.dst, r.label FROM reach r JOIN links l ON l.src = r.node
-)
-SELECT node AS repo_name, min(label) AS cluster FROM reach GROUP BY node
+WITH RECURSIVE /*fork_families*/
+SELECT repo_name, cluster FROM fork_families

@@ -15,6 +15,7 @@ from codecensus.operators import (
     cleaning,
     contents as contents_ops,
     dependencies,
+    discovery,
     files as files_ops,
     guides,
     graph,
@@ -23,6 +24,7 @@ from codecensus.operators import (
     languages,
     license_texts,
     licenses as licenses_ops,
+    words,
 )
 from codecensus import schemas
 from codecensus.sources.tables import read_table, table_path
@@ -476,3 +478,18 @@ def language_guide(spark: SparkSession, root: str, as_of: int = activity.DEFAULT
     return guides.language_guide(
         _langs(spark, root), _licenses(spark, root), _files(spark, root), _contents(spark, root), _authored(spark, root), as_of
     )
+
+
+def projects_to_study(spark: SparkSession, root: str, as_of: int = activity.DEFAULT_AS_OF) -> DataFrame:
+    """Ten documented and active projects with many authors for each primary language."""
+    return discovery.projects_to_study(_langs(spark, root), _licenses(spark, root), _files(spark, root), _authored(spark, root), as_of)
+
+
+def related_repositories(spark: SparkSession, root: str) -> DataFrame:
+    """For each repository, the five others whose authors overlap most with its own."""
+    return discovery.related_repositories(_authored(spark, root))
+
+
+def distinctive_words_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """The ten words that set the sampled files of each language apart."""
+    return words.distinctive_words_by_language(_contents(spark, root))

@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 
 from codecensus import schemas
 from codecensus.functions.text import strip_whitespace
-from codecensus.operators import activity, cleaning, dependencies, files, guides, languages, licenses
+from codecensus.operators import activity, cleaning, dependencies, files, guides, languages, licenses, words
 from codecensus.operators.graph import commit_repos
 from codecensus.session import checkpoint_root, path_exists, work_dir
 from codecensus.sources.csv_records import read_csv
@@ -135,6 +135,21 @@ def repository_catalog_job(spark: SparkSession, root: str) -> DataFrame:
     return repository_catalog(spark, root, f"{work_dir(spark, 'catalog')}/repositories")
 
 
+def code_search(spark: SparkSession, root: str, path: str, query: str = "json cache") -> DataFrame:
+    """The 20 sampled files that fit ``query`` best, by the index under ``path``.
+
+    The first search stores the index there; later ones only read it.
+    """
+    if not is_complete(spark, f"{path}/files"):  # written last
+        words.store_search_index(read_table(spark, root, "contents"), path)
+    return words.search_code(spark, path, query)
+
+
+def code_search_job(spark: SparkSession, root: str) -> DataFrame:
+    """Index the sampled files in a fresh folder and search them."""
+    return code_search(spark, root, work_dir(spark, "code_index"))
+
+
 # Ingest and extracts ------------------------------------------------------------
 
 def _bad_row(table: str) -> F.Column:
