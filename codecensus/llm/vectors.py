@@ -146,14 +146,15 @@ def near_vectors(
 
     hashed = nodes.select("label", F.size("embedding").alias("size"), "node", "copies", "embedding")
     hashed = stored(hashed.mapInArrow(_hashes, T.StructType([*hashed.schema.fields, T.StructField("keys", T.ArrayType(T.LongType()))])), "hashes")
-    entries = hashed.select("*", F.posexplode("keys").alias("place", "key")).withColumn("table", F.floor(F.col("place") / PROBES)).drop("place")
-    bucket = ["label", "size", "table", "key"]
-    crowded = entries.groupBy(*bucket).count().where(F.col("count") > BLOCK).select(*bucket, F.ceil(F.col("count") / BLOCK).alias("blocks"))
-    entries = entries.join(stored(crowded, "crowded"), bucket, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    places = hashed.select("node", F.posexplode("keys").alias("place", "key"), "label", "size").withColumn("table", F.floor(F.col("place") / PROBES))
+    places = places.select("node", "table", "key", F.xxhash64("label", "size", "table", "key").alias("bucket"))
+    # Most vectors are alone in their buckets.  Only the others are sent to be compared.
+    met = places.groupBy("bucket").count().where("count > 1").select("bucket", F.ceil(F.col("count") / BLOCK).alias("blocks"))
+    entries = places.join(stored(met, "met"), "bucket").drop("bucket").join(hashed, "node")
     entries = entries.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
     entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     entries = entries.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-    group = [*bucket, "low", "high"]
+    group = ["label", "size", "table", "key", "low", "high"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
