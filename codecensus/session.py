@@ -53,6 +53,17 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def file_names(spark: SparkSession, path: str) -> list[str] | None:
+    """Names in the folder ``path``, none if nothing is there, and None if it is a file."""
+    if not path_exists(spark, path):
+        return []
+    if not is_folder(spark, path):
+        return None
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
 def same_path(spark: SparkSession, a: str, b: str) -> bool:
     """Whether two paths name the same location once fully qualified."""
     jvm = spark.sparkContext._jvm

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
@@ -12,7 +14,7 @@ from codecensus.functions.languages import (
     render_python_int_list,
     render_python_list,
 )
-from codecensus.session import same_path
+from codecensus.session import file_names, same_path
 from codecensus.sources.csv_records import CSV_OPTIONS, read_csv
 from codecensus.sources.tables import bind_by_name
 
@@ -31,6 +33,14 @@ def render_for_csv(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def _replaceable(spark: SparkSession, path: str) -> str:
+    """``path``, unless it holds anything but the files of an earlier write, which must not be lost."""
+    names = file_names(spark, path)
+    if names is None or any(not re.match(r"part-|_SUCCESS$|_temporary$|\.|[^=]+=", n) for n in names):
+        raise ValueError(f"refusing to replace {path}, which holds other files than a stored table")
+    return path
+
+
 def write_result(df: DataFrame, root: str, name: str, single_file: bool = True) -> str:
     """Write a report result as CSV with a header to ``<root>/<name>``, replacing it.
 
@@ -38,7 +48,7 @@ def write_result(df: DataFrame, root: str, name: str, single_file: bool = True)
     part file.  Spark writes to a staging folder and commits at the end, so
     a stopped job never leaves a result half-written (no ``_SUCCESS``).
     """
-    path = f"{root.rstrip('/')}/{name}"
+    path = _replaceable(df.sparkSession, f"{root.rstrip('/')}/{name}")
     out = render_for_csv(df)
     if single_file:
         out = out.coalesce(1)
@@ -83,12 +93,14 @@ def write_table(
     """Write a whole table to ``path``, refusing to overwrite any of ``inputs``.
 
     The write is distributed (one file per partition) and replaces an earlier
-    output at the same path, so a job can be rerun.
+    output at the same path, so a job can be rerun.  A path that holds other
+    files is refused.
     """
     spark = df.sparkSession
     for source in inputs:
         if same_path(spark, source, path):
             raise ValueError(f"refusing to overwrite input {source}")
+    _replaceable(spark, path)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

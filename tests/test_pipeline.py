@@ -31,6 +31,17 @@ def test_write_table_refuses_input(spark, scratch_dir):
     assert os.path.getsize(source) == before
 
 
+def test_writes_refuse_a_folder_with_other_files(spark, scratch_dir):
+    kept = os.path.join(scratch_dir, "notes.txt")
+    with open(kept, "w") as file:
+        file.write("keep")
+    df = spark.range(1)
+    for write in (lambda: write_table(df, scratch_dir), lambda: write_table(df, kept), lambda: write_result(df, os.path.dirname(scratch_dir), os.path.basename(scratch_dir))):
+        with pytest.raises(ValueError, match="refusing to replace"):
+            write()
+    assert open(kept).read() == "keep"
+
+
 def test_clean_languages_rerun_same(spark, scratch_dir):
     root = copy_tables(scratch_dir)
     out = os.path.join(scratch_dir, "clean")
