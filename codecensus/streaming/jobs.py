@@ -224,10 +224,9 @@ def stream_build_tool_usage(
     tools = tuple(dict.fromkeys(markers))
 
     def shape(batch: DataFrame) -> DataFrame:
-        all_tools = batch.sparkSession.createDataFrame([(t,) for t in tools], "tool string")
-        return F.broadcast(all_tools).join(batch, "tool", "left").select(
-            "tool", F.coalesce("n", F.lit(0)).cast("bigint").alias("count_repos")
-        )
+        # An aggregate reads every partition of the batch, which commits its state; a join may skip some.
+        unused = batch.sparkSession.createDataFrame([(t, 0) for t in tools], "tool string, n bigint")
+        return batch.unionByName(unused).groupBy("tool").agg(F.max("n").alias("count_repos"))
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     _run(writer.foreachBatch(_overwrite_each_batch(result, shape)))

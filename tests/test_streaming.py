@@ -87,6 +87,26 @@ def test_build_tool_stream_counts_repos_once(spark, scratch_dir):
     assert ok, why
 
 
+def test_build_tool_stream_keeps_state_of_every_partition(spark, scratch_dir):
+    """With more partitions than tools and a large listing, partitions without a tool must be committed too."""
+    folder, out, ckpt = (os.path.join(scratch_dir, name) for name in ("source", "out", "ckpt"))
+    os.makedirs(folder)
+    # A listing too large to be broadcast.
+    settings = {"spark.sql.shuffle.partitions": "12", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        for batch in range(2):
+            rows = [(f"a/{batch}", "Makefile"), ("a/both", "pom.xml")]
+            pd.DataFrame(rows, columns=["repo_name", "path"]).to_parquet(os.path.join(folder, f"{batch}.parquet"))
+            got = streams.stream_build_tool_usage(spark, folder, out, ckpt, markers=("Makefile", "pom.xml", "build.sh")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert [tuple(r) for r in got] == [("Makefile", 2), ("pom.xml", 1), ("build.sh", 0)]
+
+
 def test_languages_upsert_replay(spark, scratch_dir):
     folder, paths = split_export(scratch_dir, "languages")
     out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
