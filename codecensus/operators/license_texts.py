@@ -23,6 +23,11 @@ def word_set(text: str) -> Column:
     return F.array_sort(F.array_distinct(F.transform(words, F.lower)))
 
 
+def _digest() -> Column:
+    """A digest of a set of words, much shorter to shuffle than the set."""
+    return F.unhex(F.sha2(F.array_join("words", " "), 256))
+
+
 def license_name(license_col: str = "license") -> Column:
     """A license trimmed and lower-cased; NULL if nothing is left."""
     return F.nullif(F.lower(strip_whitespace(F.col(license_col))), F.lit(""))
@@ -30,15 +35,18 @@ def license_name(license_col: str = "license") -> Column:
 
 def _rarest(sets: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
     """So many of the rarest words of each set that similar sets have one in common: ``(id, size, word)``."""
-    words = sets.select("id", F.size("words").alias("size"), F.explode("words").alias("word")).join(counts, "word", "left")
+    hashes = F.transform("words", lambda w: F.xxhash64(w))  # words that share one only add a comparison
+    words = sets.select("id", F.size("words").alias("size"), F.explode(hashes).alias("word")).join(counts, "word", "left")
     ordered = words.groupBy("id", "size").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("texts", F.lit(0)).alias("texts"), "word"))).alias("words"))
     # At least this many words are shared, so not all of them can be missing from the first ones.
     shared = F.ceil(F.col("size") * percent / (200 - percent))
-    return ordered.select("id", "size", F.explode(F.slice("words.word", F.lit(1), (F.col("size") - shared + 1).cast("int"))).alias("word"))
+    first = F.slice("words", F.lit(1), (F.col("size") - shared + 1).cast("int"))
+    # Words of no text come first, but find none.
+    return ordered.select("id", "size", F.explode(F.filter(first, lambda w: w["texts"] > 0)["word"]).alias("word"))
 
 
 def similar_texts(bodies: DataFrame, texts: DataFrame, percent: int = SIMILAR) -> DataFrame:
-    """The license of each distinct set of words in ``bodies``: ``(words, license)``.
+    """The license of each distinct set of words in ``bodies``: ``(words, license, digest)``.
 
     It is that of the most similar row of ``texts`` (``license``, ``words``),
     the smallest of equally similar ones; sets without a similar text are left
@@ -47,10 +55,10 @@ def similar_texts(bodies: DataFrame, texts: DataFrame, percent: int = SIMILAR) -
     checkpoint_root(bodies.sparkSession)
     # Most license files repeat one of few texts: each set of words is compared once.
     bodies, texts = (
-        t.where(F.size("words") > 0).distinct().withColumn("id", F.monotonically_increasing_id()).checkpoint()
-        for t in (bodies.select("words"), texts.select("license", "words"))
+        t.where(F.size("words") > 0).withColumn("digest", _digest()).dropDuplicates(keys).withColumn("id", F.monotonically_increasing_id()).checkpoint()
+        for t, keys in ((bodies.select("words"), ["digest"]), (texts.select("license", "words"), ["license", "digest"]))
     )
-    counts = texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("texts"))
+    counts = texts.select(F.explode(F.transform("words", lambda w: F.xxhash64(w))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("texts"))
     left = _rarest(bodies, counts, percent).toDF("body", "body_size", "word")
     right = _rarest(texts, counts, percent).toDF("text", "text_size", "word")
     close = (F.least("body_size", "text_size") * (200 - percent)) >= (F.greatest("body_size", "text_size") * percent)
@@ -61,7 +69,7 @@ def similar_texts(bodies: DataFrame, texts: DataFrame, percent: int = SIMILAR) -
     shared, sizes = F.size(F.array_intersect("words", "text_words")), F.size("words") + F.size("text_words")
     similar = compared.select("body", "license", shared.alias("shared"), sizes.alias("sizes")).where(F.col("shared") * 200 >= F.col("sizes") * percent)
     best = similar.groupBy("body").agg(F.min(F.struct((-F.col("shared") / F.col("sizes")).alias("unlike"), "license")).alias("best"))
-    return bodies.join(best, bodies["id"] == best["body"]).select("words", "best.license")
+    return bodies.join(best, F.col("id") == F.col("body")).select("words", "best.license", "digest")
 
 
 def license_change_candidates(licenses: DataFrame, license_files: DataFrame, license_texts: DataFrame) -> DataFrame:
@@ -72,7 +80,8 @@ def license_change_candidates(licenses: DataFrame, license_files: DataFrame, lic
     """
     texts = license_texts.select(license_name().alias("license"), word_set("text").alias("words")).where("license is not null")
     files = license_files.select(F.col("sample_repo_name").alias("repo_name"), word_set("content").alias("words"))
-    found = files.join(similar_texts(files, texts), "words").select("repo_name", "license").distinct()
+    known = similar_texts(files, texts).select("digest", "license")
+    found = files.select("repo_name", _digest().alias("digest")).join(known, "digest").select("repo_name", "license").distinct()
     found = found.groupBy("repo_name").agg(F.array_sort(F.collect_list("license")).alias("text_licenses"))
     recorded = licenses.select("repo_name", license_name().alias("recorded_license")).where("recorded_license is not null")
     joined = recorded.join(found, "repo_name").where(~F.array_contains("text_licenses", F.col("recorded_license")))

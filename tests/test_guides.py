@@ -82,6 +82,21 @@ def test_similar_texts_equal_a_comparison_of_all_pairs(spark):
     assert {tuple(r.words): r.license for r in found.collect()} == want
 
 
+def test_license_files_are_shuffled_without_their_words(spark):
+    files = spark.createDataFrame([("a/1", "use it freely"), ("a/2", "ask us first"), ("a/3", None)], "sample_repo_name string, content string")
+    texts = spark.createDataFrame([("mit", "Use it, freely."), ("own", "ask us first")], "license string, text string")
+    recorded = spark.createDataFrame([("a/1", "Own"), ("a/2", "own"), ("a/3", "mit")], "repo_name string, license string")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = license_texts.license_change_candidates(recorded, files, texts)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert [tuple(r) for r in found.collect()] == [("a/1", "own", ["mit"])]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert "hashpartitioning(" in plan and "hashpartitioning(words" not in plan
+
+
 def test_source_files_know_endings_of_any_length(spark):
     paths = ["a.py", "b/Dockerfile", "my.Dockerfile", "c.PY", ".py", "d", None, "e.kicad_pcb", "x.pl", "x.pl"]
     files = table(spark, FILES, [{"repo_name": f"r/{i % 2}", "ref": "m", "path": p, "id": "1", "mode": 1} for i, p in enumerate(paths)])
