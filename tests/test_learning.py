@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from codecensus.operators import learning
 from codecensus.plans import jobs
 from tests.conftest import data_root
 
@@ -29,3 +30,16 @@ def test_topics_cover_all_commits(spark):
     total = sum(r.commits for r in rows)
     commits = spark.read.parquet(f"{root}/commits.parquet").where("message is not null").select("commit").distinct().count()
     assert total == commits
+
+
+def test_topics_are_learned_from_stored_word_counts(spark, monkeypatch):
+    """Every iteration reads the messages, so it must not split them into words again."""
+    plans, fit = [], learning.LDA.fit
+
+    def watched(lda, dataset, params=None):
+        plans.append(dataset._jdf.queryExecution().optimizedPlan().toString())
+        return fit(lda, dataset, params)
+
+    monkeypatch.setattr(learning.LDA, "fit", watched)
+    jobs.commit_message_topics(spark, str(data_root() / "sf0.001"))
+    assert len(plans) == 1 and "UDF" not in plans[0]
