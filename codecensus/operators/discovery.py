@@ -66,7 +66,7 @@ def _crowd_candidates(repos: DataFrame, k: int) -> DataFrame:
     return pairs.select("repo", "other", "shared", (F.col("size") + F.col("other_size")).alias("sizes"))
 
 
-def related_repositories(commits: DataFrame, k: int = 5, crowd: int = 1000) -> DataFrame:
+def related_repositories(commits: DataFrame, k: int = 5, crowd: int = 1000, block: int = 1 << 14) -> DataFrame:
     """The ``k`` repositories whose authors overlap most with those of each repository, forks left out.
 
     The overlap is the number of shared authors divided by that of the authors
@@ -76,28 +76,45 @@ def related_repositories(commits: DataFrame, k: int = 5, crowd: int = 1000) -> D
     Repositories are paired through authors of at most ``crowd`` repositories.
     Authors of more, such as bots, never pair all of theirs: see
     ``_crowd_candidates``, which loses none of the ``k`` best.
+
+    Repositories are numbered by their authors and name, so of those that share
+    equally many authors with another, the smallest numbers are the most
+    similar.  Each task counts the pairs of its repositories and passes on only
+    these; the pairs of a repository of over ``block`` authors are divided.
     """
     checkpoint_root(commits.sparkSession)
     pairs = commits.select(activity.author().alias("author"), F.explode(repo_list("repo_name")).alias("repo"))
     pairs = pairs.where("author is not null").distinct().join(fork_clusters(commits).toDF("repo", "cluster"), "repo").checkpoint()
     # Stored, so that the join shuffles both sides and can split the rows of a busy author.
-    crowds = pairs.groupBy("author").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > crowd).select("author", F.lit(True).alias("crowded")).checkpoint()
-    pairs = pairs.join(crowds, "author", "left")
-    repos = pairs.groupBy("repo", "cluster").agg(
-        F.count(F.lit(1)).alias("size"), F.array_sort(F.collect_list(F.when(F.col("crowded"), F.col("author")))).alias("crowds")
-    ).checkpoint()
-
-    quiet = pairs.where("crowded is null").drop("crowded")
-    met = quiet.select("author", F.col("repo").alias("a"), F.col("cluster").alias("a_cluster"))
-    met = met.join(quiet, "author").where("a < repo and a_cluster != cluster").groupBy("a", F.col("repo").alias("b")).agg(F.count(F.lit(1)).alias("n"))
-    for side in ("a", "b"):
+    authors = pairs.groupBy("author").agg(F.count(F.lit(1)).alias("n")).withColumn("crowded", F.col("n") > crowd).checkpoint()
+    crowds = F.array_sort(F.collect_list(F.when(F.col("crowded"), F.col("author")))).alias("crowds")
+    named = pairs.join(authors.where("crowded"), "author", "left").groupBy("repo", "cluster").agg(F.count(F.lit(1)).alias("size"), crowds)
+    named = named.orderBy("size", "repo").withColumnsRenamed({"repo": "name", "cluster": "family"}).withColumn("repo", F.monotonically_increasing_id()).checkpoint()
+    # Families and sets of crowded authors are numbered by their first repository.
+    families = named.groupBy("family").agg(F.min("repo").alias("cluster"))
+    sets = named.where(F.size("crowds") > 0).groupBy("crowds").agg(F.min("repo").alias("set"))
+    repos = named.join(families, "family").join(sets, "crowds", "left").select("name", "repo", "cluster", "size", "crowds", F.coalesce("set", F.lit(-1)).alias("set")).checkpoint()
+
+    quiet = pairs.join(authors.where("not crowded").select("author"), "author").select("author", F.col("repo").alias("name")).join(repos, "name")
+    own = F.struct("repo", "cluster", "set", F.ceil(F.col("size") / block).alias("parts"))
+    teams = quiet.groupBy("author").agg(F.collect_list(own).alias("all")).select("all", F.explode("all").alias("own"))
+    teams = teams.select("all", "own.*").withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
+    others = F.filter("all", lambda o: (o["cluster"] != F.col("cluster")) & (F.pmod(o["repo"], F.col("parts")) == F.col("part")))
+    met = teams.select("repo", "part", others.alias("others")).where(F.size("others") > 0)
+    # Two lists of numbers take far less room than one of records.
+    met = met.select("repo", "part", F.col("others.repo").alias("other"), F.col("others.set").alias("set"))
+    n_met = authors.where("not crowded").agg(F.sum(F.col("n") * F.col("n"))).first()[0] or 0
+    met = met.repartition(8 + n_met // (1 << 20), "repo", "part").select("repo", "part", F.inline(F.arrays_zip("other", "set")))
+    met = met.groupBy("repo", "part", "other", "set").agg(F.count(F.lit(1)).alias("n"))
+    met = _first(met, ["repo", "part", "set", "n"], ["other"], k).select("repo", "other", "n")
+    for side in ("repo", "other"):
         met = met.join(repos.select(F.col("repo").alias(side), F.col("size").alias(f"{side}_size"), F.col("crowds").alias(f"{side}_crowds")), side)
-    shared = F.col("n") + F.size(F.array_intersect("a_crowds", "b_crowds"))
-    both = F.explode(F.array(F.struct(F.col("a").alias("repo"), F.col("b").alias("other")), F.struct(F.col("b").alias("repo"), F.col("a").alias("other"))))
-    met = met.select(both.alias("pair"), shared.alias("shared"), (F.col("a_size") + F.col("b_size")).alias("sizes")).select("pair.*", "shared", "sizes")
+    shared = F.col("n") + F.size(F.array_intersect("repo_crowds", "other_crowds"))
+    met = met.select("repo", "other", shared.alias("shared"), (F.col("repo_size") + F.col("other_size")).alias("sizes"))
 
     # A pair found both ways shares more than its crowded authors.
     found = met.union(_crowd_candidates(repos, k)).groupBy("repo", "other", "sizes").agg(F.max("shared").alias("shared"))
     found = found.withColumn("similarity", F.col("shared") / (F.col("sizes") - F.col("shared")))
     best = _first(found, ["repo"], [F.desc("similarity"), F.desc("shared"), "other"], k, "rank")
-    return best.select(F.col("repo").alias("repo_name"), "rank", F.col("other").alias("related_repo"), F.col("shared").alias("shared_authors"), "similarity")
+    best = best.join(repos.select("repo", F.col("name").alias("repo_name")), "repo").join(repos.select(F.col("repo").alias("other"), F.col("name").alias("related_repo")), "other")
+    return best.select("repo_name", "rank", "related_repo", F.col("shared").alias("shared_authors"), "similarity")

@@ -45,6 +45,26 @@ def test_related_repositories_equal_a_comparison_of_all_pairs(spark, crowd):
     assert len(found) == len(want) > 100 and {tuple(r) for r in found} == want
 
 
+@pytest.mark.parametrize("block", [1, 1 << 14])
+def test_related_repositories_shuffle_no_row_per_pair(spark, block):
+    """Two authors of 400 repositories relate 79,800 pairs, which are counted where they are made."""
+    context, names = spark.sparkContext, [f"r/{i:03}" for i in range(400)]
+    rows = [(f"{author}{name}", f"[{name}]", author, 1) for author in ("x", "y") for name in names]
+    context.setJobGroup(f"related {block}", "related repositories of two authors")
+    try:
+        found = discovery.related_repositories(commits(spark, rows), block=block).collect()
+    finally:
+        for name in ("spark.jobGroup.id", "spark.job.description"):
+            context.setLocalProperty(name, None)
+    want = {(a, i + 1, b, 2, 1.0) for a in names for i, b in enumerate([b for b in names[:6] if b != a][:5])}
+    assert len(found) == len(want) and {tuple(r) for r in found} == want
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = [context.statusTracker().getJobInfo(job) for job in context.statusTracker().getJobIdsForGroup(f"related {block}")]
+    stages = {stage for job in jobs for stage in job.stageIds}
+    shuffled = sum(context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    assert 800 < shuffled < 79_800
+
+
 def test_projects_to_study_name_one_repository_of_each_family(spark):
     now = activity.DEFAULT_AS_OF
     history = [("1", "[a/1,a/2]", "x", now), ("2", "[a/2]", "y", now), ("3", "[a/3]", "z", 1), ("4", "[a/4]", "z", now), ("5", "[a/5]", None, now), ("6", "[a/6]", "z", now)]
