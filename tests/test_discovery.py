@@ -60,7 +60,8 @@ def test_related_repositories_shuffle_no_row_per_pair(spark, block):
     assert len(found) == len(want) and {tuple(r) for r in found} == want
     context._jsc.sc().listenerBus().waitUntilEmpty()
     jobs = [context.statusTracker().getJobInfo(job) for job in context.statusTracker().getJobIdsForGroup(f"related {block}")]
-    stages = {stage for job in jobs for stage in job.stageIds}
+    # Skipped stages write nothing, and Spark forgets them first.
+    stages = {stage for job in jobs for stage in job.stageIds if context.statusTracker().getStageInfo(stage)}
     shuffled = sum(context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
     assert 800 < shuffled < 79_800
 
