@@ -47,6 +47,25 @@ def test_any_text_is_read_back_from_parts_of_files(spark, scratch_dir, small_spl
     assert sorted(map(repr, map(tuple, read_csv(spark, f"{scratch_dir}/t").collect()))) == sorted(map(repr, rows))
 
 
+def test_cells_with_line_breaks_are_read_without_shuffling_the_text(spark, scratch_dir, small_splits):
+    """Each part of a file is many chunks here, which begin inside and outside quotes."""
+    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    rows = [(str(i), "x\n" * (i % 20), None, '"\n,' * (i % 3) + "y") for i in range(3000)]
+    write(f"{scratch_dir}/t", rows, files=2)
+    kept = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        table = read_csv(spark, f"{scratch_dir}/t")
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        found = sorted(map(repr, map(tuple, table.collect())))
+    finally:
+        for name, value in kept.items():
+            spark.conf.set(name, value)
+    assert found == sorted(repr((a, b or None, c, d)) for a, b, c, d in rows)
+    assert "hashpartitioning(file" in plan and "hashpartitioning(chunk" not in plan
+
+
 def test_a_file_without_line_breaks_in_cells_is_read_where_it_is(spark, scratch_dir, small_splits):
     rows = [(str(i), 'a "quoted, cell"', None, "é") for i in range(5000)]
     write(f"{scratch_dir}/t", rows)
