license_change_candidates: compare license files where they lie

Symptom: The query shuffled far more than it read, mostly the words of license files.
Evidence: Over ten times the sf0.1 tables, 0.01 GB, it wrote and read 250 MB of shuffle. Three exchanges of about 75 MB each carried the words of every distinct body, and each body was split into words in two scans.
Fix: License texts, one for each license, are broadcast and compared with each file in the task that reads it. Only the repository, a digest and the best license are shuffled, and the files are scanned once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1117 -> 432 s, shuffle 2.52 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.12 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 247 -> 73 MB; at 6 GB of input CPU 5856 -> 1926 s, shuffle 15.08 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.71 GB, longest task 104 -> 102 s, peak JVM execution memory of a task 579 -> 185 MB; with hot keys, at 1 GB of input CPU 1190 -> 464 s, shuffle 2.52 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.12 GB, longest task 38 -> 28 s, peak JVM execution memory of a task 247 -> 73 MB.

@@ -1,8 +1,9 @@
 """Licenses of sampled license files, told by their words.
 
-A body is compared with the reference text of every license.  Only texts that
-can reach the asked similarity are: their numbers of words must be close, and
-one of the rarest words of each must also be one of the other's.
+A body is compared with the reference texts of licenses where it lies: there is
+one text for each license, so all of them are sent to every task.  Only texts
+that can reach the asked similarity are compared: their numbers of words must be
+close, and the body must hold one of the text's rarest words.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ SIMILAR = 90
 
 
 def word_set(text: str) -> Column:
-    """The distinct runs of ASCII letters and digits in a text, in lower case and sorted."""
+    """The distinct runs of ASCII letters and digits in a text, in lower case and sorted; none for NULL."""
     words = F.regexp_extract_all(text, F.lit("[A-Za-z0-9]+"), F.lit(0))
-    return F.array_sort(F.array_distinct(F.transform(words, F.lower)))
+    # Joins would filter out NULL first, and for that find the words of each text twice.
+    return F.coalesce(F.array_sort(F.array_distinct(F.transform(words, F.lower))), F.array().cast("array<string>"))
 
 
 def _digest() -> Column:
@@ -33,43 +35,36 @@ def license_name(license_col: str = "license") -> Column:
     return F.nullif(F.lower(strip_whitespace(F.col(license_col))), F.lit(""))
 
 
-def _rarest(sets: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
-    """So many of the rarest words of each set that similar sets have one in common: ``(id, size, word)``."""
-    hashes = F.transform("words", lambda w: F.xxhash64(w))  # words that share one only add a comparison
-    words = sets.select("id", F.size("words").alias("size"), F.explode(hashes).alias("word")).join(counts, "word", "left")
-    ordered = words.groupBy("id", "size").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("texts", F.lit(0)).alias("texts"), "word"))).alias("words"))
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """So many of the rarest words of each set that every similar set holds one of them: ``(id, rarest)``."""
+    words = sets.select("id", F.size("words").alias("size"), F.explode("words").alias("word"))
+    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("sets"))
+    ordered = words.join(counts, "word").groupBy("id", "size").agg(F.array_sort(F.collect_list(F.struct("sets", "word"))).alias("words"))
     # At least this many words are shared, so not all of them can be missing from the first ones.
     shared = F.ceil(F.col("size") * percent / (200 - percent))
-    first = F.slice("words", F.lit(1), (F.col("size") - shared + 1).cast("int"))
-    # Words of no text come first, but find none.
-    return ordered.select("id", "size", F.explode(F.filter(first, lambda w: w["texts"] > 0)["word"]).alias("word"))
+    return ordered.select("id", F.slice("words.word", F.lit(1), (F.col("size") - shared + 1).cast("int")).alias("rarest"))
 
 
 def similar_texts(bodies: DataFrame, texts: DataFrame, percent: int = SIMILAR) -> DataFrame:
-    """The license of each distinct set of words in ``bodies``: ``(words, license, digest)``.
+    """The license of each distinct row of ``bodies``: its columns, ``license`` and ``digest``.
 
-    It is that of the most similar row of ``texts`` (``license``, ``words``),
-    the smallest of equally similar ones; sets without a similar text are left
-    out.
+    It is that of the row of ``texts`` (``license``, ``words``) whose words are
+    most similar to the body's ``words``, the smallest of equally similar ones;
+    bodies without a similar text are left out.  ``texts`` holds a few texts for
+    each license and is broadcast.
     """
     checkpoint_root(bodies.sparkSession)
-    # Most license files repeat one of few texts: each set of words is compared once.
-    bodies, texts = (
-        t.where(F.size("words") > 0).withColumn("digest", _digest()).dropDuplicates(keys).withColumn("id", F.monotonically_increasing_id()).checkpoint()
-        for t, keys in ((bodies.select("words"), ["digest"]), (texts.select("license", "words"), ["license", "digest"]))
-    )
-    counts = texts.select(F.explode(F.transform("words", lambda w: F.xxhash64(w))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("texts"))
-    left = _rarest(bodies, counts, percent).toDF("body", "body_size", "word")
-    right = _rarest(texts, counts, percent).toDF("text", "text_size", "word")
-    close = (F.least("body_size", "text_size") * (200 - percent)) >= (F.greatest("body_size", "text_size") * percent)
-    pairs = left.join(right, "word").where(close).select("body", "text").distinct()
-    compared = pairs.join(bodies.select(F.col("id").alias("body"), "words"), "body").join(
-        texts.select(F.col("id").alias("text"), "license", F.col("words").alias("text_words")), "text"
-    )
+    texts = texts.select("license", "words").where(F.size("words") > 0).withColumn("digest", _digest()).dropDuplicates(["license", "digest"])
+    texts = texts.withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    texts = texts.join(_rarest(texts, percent), "id").select("license", F.col("words").alias("text_words"), "rarest")
     shared, sizes = F.size(F.array_intersect("words", "text_words")), F.size("words") + F.size("text_words")
-    similar = compared.select("body", "license", shared.alias("shared"), sizes.alias("sizes")).where(F.col("shared") * 200 >= F.col("sizes") * percent)
-    best = similar.groupBy("body").agg(F.min(F.struct((-F.col("shared") / F.col("sizes")).alias("unlike"), "license")).alias("best"))
-    return bodies.join(best, F.col("id") == F.col("body")).select("words", "best.license", "digest")
+    close = F.least(F.size("words"), F.size("text_words")) * (200 - percent) >= F.greatest(F.size("words"), F.size("text_words")) * percent
+    # The cheapest condition comes first, as most pairs fail it.
+    similar = bodies.join(F.broadcast(texts), close & F.arrays_overlap("words", "rarest") & (shared * 200 >= sizes * percent))
+    similar = similar.select(*bodies.columns, _digest().alias("digest"), F.struct((-shared / sizes).alias("unlike"), "license").alias("match"))
+    keys = [c for c in bodies.columns if c != "words"]
+    best = similar.groupBy(*keys, "digest").agg(F.first("words").alias("words"), F.min("match").alias("best"))
+    return best.select(*bodies.columns, "best.license", "digest")
 
 
 def license_change_candidates(licenses: DataFrame, license_files: DataFrame, license_texts: DataFrame) -> DataFrame:
@@ -80,9 +75,7 @@ def license_change_candidates(licenses: DataFrame, license_files: DataFrame, lic
     """
     texts = license_texts.select(license_name().alias("license"), word_set("text").alias("words")).where("license is not null")
     files = license_files.select(F.col("sample_repo_name").alias("repo_name"), word_set("content").alias("words"))
-    known = similar_texts(files, texts).select("digest", "license")
-    found = files.select("repo_name", _digest().alias("digest")).join(known, "digest").select("repo_name", "license").distinct()
-    found = found.groupBy("repo_name").agg(F.array_sort(F.collect_list("license")).alias("text_licenses"))
+    found = similar_texts(files, texts).groupBy("repo_name").agg(F.array_sort(F.collect_set("license")).alias("text_licenses"))
     recorded = licenses.select("repo_name", license_name().alias("recorded_license")).where("recorded_license is not null")
     joined = recorded.join(found, "repo_name").where(~F.array_contains("text_licenses", F.col("recorded_license")))
     return joined.select("repo_name", "recorded_license", "text_licenses")

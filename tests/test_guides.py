@@ -97,6 +97,17 @@ def test_license_files_are_shuffled_without_their_words(spark):
     assert "hashpartitioning(" in plan and "hashpartitioning(words" not in plan
 
 
+def test_license_files_are_split_into_words_once_and_compared_where_they_lie(spark):
+    mit, own = "Use it, freely.", "ask us first"
+    rows = [("a/1", mit), ("a/1", mit), ("a/1", own), ("a/1", None), ("a/2", "ASK\tus first"), ("a/2", "..."), ("a/3", None), ("a/4", mit), ("a/5", mit), (None, mit), ("a/6", "ask nobody at all")]
+    files = spark.createDataFrame(rows, "sample_repo_name string, content string")
+    texts = spark.createDataFrame([("mit", mit), ("MIT ", mit), ("own", own), ("own", own), (" ", own), ("void", ""), ("void", None), (None, mit)], "license string, text string")
+    recorded = spark.createDataFrame([("a/1", "gpl"), ("a/2", "Own "), ("a/3", "mit"), ("a/4", None), ("a/5", " "), (None, "gpl"), ("a/6", "gpl")], "repo_name string, license string")
+    found = license_texts.license_change_candidates(recorded, files, texts)
+    assert found._jdf.queryExecution().executedPlan().toString().count("regexp_extract_all(content") == 1
+    assert [tuple(r) for r in found.collect()] == [("a/1", "gpl", ["mit", "own"])]
+
+
 def test_source_files_know_endings_of_any_length(spark):
     paths = ["a.py", "b/Dockerfile", "my.Dockerfile", "c.PY", ".py", "d", None, "e.kicad_pcb", "x.pl", "x.pl"]
     files = table(spark, FILES, [{"repo_name": f"r/{i % 2}", "ref": "m", "path": p, "id": "1", "mode": 1} for i, p in enumerate(paths)])
