reports_on_cleaned_tables: decode the exports once for both formats

Symptom: The query parsed every language record and every author and committer record twice, once for the CSV files and once for the columnar ones.
Evidence: Over ten times the sf0.1 tables, the four costliest stages, 33 s of task time, decoded and wrote the cleaned tables; two of them repeated the work of the other two.
Fix: The cleaned tables are stored in columns first, and the CSV files are written from these stored rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 937 -> 823 s, shuffle 0.64 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 3.89 GB, longest task 17 -> 26 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 3891 -> 2581 s, shuffle 5.03 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 21.60 -> 23.55 GB, longest task 41 -> 35 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 1 GB of input CPU 930 -> 638 s, shuffle 0.63 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 3.86 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -105,13 +105,14 @@ def reports_on_cleaned_tables(spark: SparkSession, root: str, out_root: str) ->
         "languages": (cleaning.clean_languages(read_table(spark, root, "languages")), schemas.CLEAN_LANGUAGES),
         "commits": (cleaning.clean_commits(read_table(spark, root, "commits"), for_filtering=False), schemas.CLEAN_COMMITS),
     }
-    contents, results = read_table(spark, root, "contents"), []
-    for label, fmt in (("csv", "csv"), ("columnar", "parquet")):
-        stored = {}
-        for name, (table, schema) in cleaned.items():
+    # CSV files are written from the stored columns, so that the exports are decoded once.
+    stored: dict[str, dict[str, DataFrame]] = {"csv": {}, "columnar": {}}
+    for name, (table, schema) in cleaned.items():
+        for label, fmt in (("columnar", "parquet"), ("csv", "csv")):
             path = write_table(table, f"{out_root.rstrip('/')}/{label}/{name}", fmt=fmt, inputs=(table_path(root, name),))
-            stored[name] = read_result(spark, path, schema, fmt)
-        results.append(_stored_reports(stored["languages"], contents, stored["commits"]).withColumn("format", F.lit(label)))
+            stored[label][name] = table = read_result(spark, path, schema, fmt)
+    contents = read_table(spark, root, "contents")
+    results = [_stored_reports(t["languages"], contents, t["commits"]).withColumn("format", F.lit(label)) for label, t in stored.items()]
     order = Window.partitionBy("format", "report").orderBy(F.col("count").desc(), F.col("name").asc_nulls_last())
     return results[0].union(results[1]).select("format", "report", F.row_number().over(order).alias("rank"), "name", "count")
 

@@ -138,6 +138,14 @@ def test_reports_on_cleaned_tables_equal_those_on_exports(spark):
             assert sorted(r[2:] for r in found if r[:2] == (fmt, report)) == want
 
 
+def test_exports_are_decoded_once_for_all_stored_forms(spark, scratch_dir, monkeypatch):
+    read = []
+    monkeypatch.setattr(pipeline, "write_table", lambda table, path, **options: read.extend(table.inputFiles()) or write_table(table, path, **options))
+    pipeline.reports_on_cleaned_tables(spark, str(data_root() / "odd"), scratch_dir)
+    exports = [name.rsplit("/", 1)[1] for name in read if scratch_dir not in name]
+    assert len(read) > 2 and sorted(exports) == ["commits.parquet", "languages.parquet"]
+
+
 def test_a_stored_table_without_a_needed_column_is_refused(spark, scratch_dir):
     for fmt in ("csv", "parquet"):
         path = write_table(spark.createDataFrame([("1", "x")], "commit string, other string"), f"{scratch_dir}/{fmt}", fmt=fmt)
